@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,14 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
     setting is read from the session; it must point at storage every executor
     can reach.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage every executor can reach"
+            )
+        # A single-machine session has no shared storage to name; use a fresh
+        # folder of its own.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kinoflow-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
