@@ -60,17 +60,6 @@ def event_count(spark: SparkSession, base: str) -> DataFrame:
     return live.event_count(_messages(spark, base))
 
 
-def route_events(spark: SparkSession, base: str) -> DataFrame:
-    """Every live event to the global feed and to its item's subscribers (batch form)."""
-    events = ingested_events(spark, base)
-    intervals = live.subscription_intervals(read_table(spark, base, "client_actions"))
-    horizon = F.lit(None).cast("timestamp")
-    horizon = events.agg(F.max("last_update")).first()[0]
-    return live.route_events(events, intervals, F.lit(horizon).cast("timestamp")).select(
-        "topic_partition", "msg_offset", "item_id", "subscriber", "event_type", "last_update"
-    )
-
-
 # Reference SQL (DuckDB) for the batch forms.
 
 _DECODED_SQL = """
