@@ -42,13 +42,16 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def is_number(v: Column) -> Column:
-    return kind(v).isin(*NUMERIC_KINDS)
+def is_number(v: Column, k: Column | None = None) -> Column:
+    return (kind(v) if k is None else k).isin(*NUMERIC_KINDS)
 
 
-def is_truthy(v: Column) -> Column:
-    """Python truthiness of a JSON value: null, false, 0, "", [] and {} are falsy."""
-    k = kind(v)
+def is_truthy(v: Column, k: Column | None = None) -> Column:
+    """Python truthiness of a JSON value: null, false, 0, "", [] and {} are falsy.
+
+    ``k`` is the value's precomputed ``kind``, when the caller has it.
+    """
+    k = kind(v) if k is None else k
     return (
         F.when(v.isNull(), F.lit(False))
         .when(k == "VOID", F.lit(False))
@@ -61,15 +64,15 @@ def is_truthy(v: Column) -> Column:
     )
 
 
-def as_string(v: Column) -> Column:
+def as_string(v: Column, k: Column | None = None) -> Column:
     """A JSON string's text; NULL for every other kind."""
-    return F.when(kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when((kind(v) if k is None else k) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def as_integer(v: Column) -> Column:
+def as_integer(v: Column, k: Column | None = None) -> Column:
     """Integer coercion: numbers truncate toward zero, booleans give 1 or 0,
     strings of ASCII digits parse, anything else is NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(k.isin(*NUMERIC_KINDS) | (k == "BOOLEAN"), F.try_variant_get(v, "$", "bigint"))
@@ -84,9 +87,9 @@ def as_json_integer(v: Column) -> Column:
     return F.when(k.isin(*NUMERIC_KINDS) & (d == F.floor(d)), F.try_variant_get(v, "$", "bigint"))
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, k: Column | None = None) -> Column:
     """Double coercion: JSON numbers, or strings that read as a number; else NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.when(k.isin(*NUMERIC_KINDS) | (k == "STRING"), F.try_variant_get(v, "$", "double"))
 
 

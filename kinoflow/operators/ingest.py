@@ -136,49 +136,59 @@ def land_raw(records: DataFrame, run_starts: DataFrame) -> DataFrame:
     )
 
 
+_FIELDS = [
+    "mal_id", "title", "title_english", "synopsis", "duration", "rating", "status", "images",
+    "aired", "score", "members", "popularity", "rank", "episodes", "year", "genres", "studios",
+]
+
+
 def _record_fields(records: DataFrame) -> DataFrame:
-    """Pull the record's top-level fields out once, as variants."""
+    """Pull the record's top-level fields out once, as variants, with their JSON
+    kinds (``_k_<field>``) computed once so later expressions reuse them."""
     r = F.col("rec")
-    names = [
-        "mal_id", "title", "title_english", "synopsis", "duration", "rating", "status", "images",
-        "aired", "score", "members", "popularity", "rank", "episodes", "year", "genres", "studios",
-    ]
-    return records.select(
+    fields = records.select(
         "*",
         J.kind(r).alias("_kind"),
-        *[J.field(r, f"$.{n}").alias(f"_{n}") for n in names],
+        *[J.field(r, f"$.{n}").alias(f"_{n}") for n in _FIELDS],
         J.field(r, "$.images.jpg").alias("_jpg"),
     )
+    return fields.select(
+        "*", *[J.kind(F.col(f"_{n}")).alias(f"_k_{n}") for n in _FIELDS + ["jpg"]]
+    )
+
+
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
 def _reject_reason(mal_id: Column) -> Column:
     """First failing rule for one record, NULL when it is accepted."""
     c = F.col
     mal = c("_mal_id")
-    mk = J.kind(mal)
+    mk = _k("mal_id")
     id_zero = (mk.isin(*J.NUMERIC_KINDS) & (F.try_variant_get(mal, "$", "double") == 0)) | (
         (mk == "BOOLEAN") & ~F.coalesce(F.try_variant_get(mal, "$", "boolean"), F.lit(True))
     )
-    title = J.as_string(c("_title"))
+    title = J.as_string(c("_title"), _k("title"))
     bad_title = title.isNull() | (strip_unicode(title) == "")
-    bad_status = J.is_null(c("_status")) | (c("_status").isNotNull() & (J.kind(c("_status")) != "STRING"))
+    bad_status = (_k("status") == "VOID") | (c("_status").isNotNull() & (_k("status") != "STRING"))
 
-    def not_object_when_present(v: Column) -> Column:
-        return v.isNotNull() & (J.kind(v) != "OBJECT")
+    def not_object_when_present(v: Column, k: Column) -> Column:
+        return v.isNotNull() & (k != "OBJECT")
 
-    bad_images = not_object_when_present(c("_images")) | (
-        (J.kind(c("_images")) == "OBJECT") & not_object_when_present(c("_jpg"))
+    bad_images = not_object_when_present(c("_images"), _k("images")) | (
+        (_k("images") == "OBJECT") & not_object_when_present(c("_jpg"), _k("jpg"))
     )
 
-    def truthy_non_string(v: Column) -> Column:
-        return (J.kind(v) != "STRING") & J.is_truthy(v)
+    def truthy_non_string(name: str) -> Column:
+        return (_k(name) != "STRING") & J.is_truthy(c(f"_{name}"), _k(name))
 
     bad_field = (
-        truthy_non_string(c("_title_english"))
-        | truthy_non_string(c("_synopsis"))
-        | truthy_non_string(c("_duration"))
-        | truthy_non_string(c("_rating"))
-        | (J.present(c("_aired")) & (J.kind(c("_aired")) != "OBJECT"))
+        truthy_non_string("title_english")
+        | truthy_non_string("synopsis")
+        | truthy_non_string("duration")
+        | truthy_non_string("rating")
+        | (c("_aired").isNotNull() & (_k("aired") != "VOID") & (_k("aired") != "OBJECT"))
     )
     return (
         F.when(c("_kind") != "OBJECT", F.lit("not_object"))
@@ -193,7 +203,7 @@ def _reject_reason(mal_id: Column) -> Column:
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the variant fields used by cleaning."""
     df = _record_fields(records)
-    item_id = J.as_integer(F.col("_mal_id"))
+    item_id = J.as_integer(F.col("_mal_id"), _k("mal_id"))
     return df.withColumn("_item_id", item_id).withColumn("reason", _reject_reason(F.col("_item_id")))
 
 
@@ -202,8 +212,8 @@ def reject_malformed(records: DataFrame) -> DataFrame:
     return classify_records(records).where(F.col("reason").isNotNull())
 
 
-def _optional_text(v: Column) -> Column:
-    s = J.as_string(v)
+def _optional_text(v: Column, k: Column | None = None) -> Column:
+    s = J.as_string(v, k)
     return F.when(s.isNotNull() & (s != ""), strip_unicode(s))
 
 
@@ -233,37 +243,37 @@ def season_of_month(month: Column) -> Column:
 def _cleaned_columns() -> list[Column]:
     c = F.col
     aired = c("_aired")
-    aired_obj = J.kind(aired) == "OBJECT"
+    aired_obj = _k("aired") == "OBJECT"
     from_text = F.when(aired_obj, J.as_string(J.field(aired, "$.from")))
     to_text = F.when(aired_obj, J.as_string(J.field(aired, "$.to")))
     aired_from = parse_instant(from_text)
     aired_to = parse_instant(to_text)
     written_year = F.when(aired_from.isNotNull(), F.substring(from_text, 1, 4).cast("bigint"))
     written_month = F.when(aired_from.isNotNull(), F.substring(from_text, 6, 2).cast("int"))
-    own_year = J.as_integer(c("_year"))
+    own_year = J.as_integer(c("_year"), _k("year"))
     jpg = c("_jpg")
     large = J.as_string(J.field(jpg, "$.large_image_url"))
     normal = J.as_string(J.field(jpg, "$.image_url"))
-    synopsis_text = _optional_text(c("_synopsis"))
-    status = J.as_string(c("_status"))
+    synopsis_text = _optional_text(c("_synopsis"), _k("synopsis"))
+    status = J.as_string(c("_status"), _k("status"))
     status_clean = strip_unicode(status)
     return [
         c("_item_id").alias("item_id"),
-        strip_unicode(J.as_string(c("_title"))).alias("title"),
-        _optional_text(c("_title_english")).alias("title_english"),
+        strip_unicode(J.as_string(c("_title"), _k("title"))).alias("title"),
+        _optional_text(c("_title_english"), _k("title_english")).alias("title_english"),
         J.names_of(c("_genres")).alias("genres"),
-        J.as_double(c("_score")).alias("score"),
-        J.as_integer(c("_members")).alias("members"),
-        J.as_integer(c("_popularity")).alias("popularity"),
-        J.as_integer(c("_rank")).alias("rank"),
+        J.as_double(c("_score"), _k("score")).alias("score"),
+        J.as_integer(c("_members"), _k("members")).alias("members"),
+        J.as_integer(c("_popularity"), _k("popularity")).alias("popularity"),
+        J.as_integer(c("_rank"), _k("rank")).alias("rank"),
         aired_from.alias("aired_from"),
         aired_to.alias("aired_to"),
         F.when(status_clean.isNull() | (status_clean == ""), F.lit("Unknown"))
         .otherwise(status_clean)
         .alias("status"),
-        J.as_integer(c("_episodes")).alias("episodes"),
-        _optional_text(c("_duration")).alias("duration"),
-        _optional_text(c("_rating")).alias("rating"),
+        J.as_integer(c("_episodes"), _k("episodes")).alias("episodes"),
+        _optional_text(c("_duration"), _k("duration")).alias("duration"),
+        _optional_text(c("_rating"), _k("rating")).alias("rating"),
         J.names_of(c("_studios")).alias("studios"),
         F.coalesce(written_year, F.when(own_year != 0, own_year)).alias("year"),
         season_of_month(written_month).alias("season"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kinoflow.operators import catalog as cat
@@ -133,18 +133,23 @@ def latest_run_batch(valid: DataFrame, starts: DataFrame) -> DataFrame:
     return valid.join(F.broadcast(latest.select("run_id")), "run_id", "left_semi")
 
 
-def merge_into_catalog(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """Per item the last row of the batch in fetch order (stamped rows)."""
+    return ingest.last_per_key(
+        batch.select(*cat.CATALOG_COLUMNS, "fetched_at", "pos", "feed", "page"),
+        ["item_id"],
+        ["processed_at", "fetched_at", "pos", "feed", "page"],
+    ).select(*cat.CATALOG_COLUMNS)
+
+
+def merge_into_catalog(catalog: DataFrame, batch: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Upsert ``batch`` (already stamped) into ``catalog`` by item id.
 
     Per item the last row in fetch order wins and replaces every column, NULLs
     included. The merge is an anti-join plus a union: no row of the catalog is
     rewritten unless its key is in the batch.
     """
-    winners = ingest.last_per_key(
-        batch.select(*cat.CATALOG_COLUMNS, "fetched_at", "pos", "feed", "page"),
-        ["item_id"],
-        ["processed_at", "fetched_at", "pos", "feed", "page"],
-    ).select(*cat.CATALOG_COLUMNS)
+    winners = winners if winners is not None else batch_winners(batch)
     kept = catalog.select(*cat.CATALOG_COLUMNS).join(winners.select("item_id"), "item_id", "left_anti")
     return kept.unionByName(winners)
 
@@ -157,12 +162,15 @@ def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "feed_pages")
     starts = ingest.run_start_times(pages)
     valid = valid_rows(spark, base).join(F.broadcast(starts), "run_id")
-    batch = _stamped(latest_run_batch(valid, starts))
-    stats = batch.agg(F.count("*").alias("rows"), F.count_distinct("item_id").alias("keys")).first()
-    log.info("upsert batch: %s input rows, %s distinct keys", stats["rows"], stats["keys"])
-    merged = merge_into_catalog(read_table(spark, base, "catalog_current"), batch)
+    # Input rows and distinct keys are observed while the snapshot is written:
+    # each winner is one distinct key, so no extra pass over the batch is needed.
+    rows_seen, keys_seen = Observation("upsert_input"), Observation("upsert_keys")
+    batch = _stamped(latest_run_batch(valid, starts)).observe(rows_seen, F.count(F.lit(1)).alias("rows"))
+    winners = batch_winners(batch).observe(keys_seen, F.count(F.lit(1)).alias("keys"))
+    merged = merge_into_catalog(read_table(spark, base, "catalog_current"), batch, winners)
     path = sinks.new_snapshot_dir(spark, "catalog_snapshot")
     sinks.write_table(merged, path)
+    log.info("upsert batch: %s input rows, %s distinct keys", rows_seen.get["rows"], keys_seen.get["keys"])
     out = sinks.read_back(spark, path)
     return out.select("item_id", "title", "score", "members", "genres", "season", "year", "synopsis",
                       "processed_at", "run_id")
