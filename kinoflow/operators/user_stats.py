@@ -366,8 +366,13 @@ def user_stats_report(entries: DataFrame, titles: DataFrame, accounts: DataFrame
         .join(genres, "user_id", "left").join(studios, "user_id", "left")
         .join(years, "user_id", "left").join(months, "user_id", "left")
     )
-    z = lambda c: F.coalesce(F.col(c), _zero()).alias(c)
-    empty = lambda c, t: F.coalesce(F.col(c), F.array().cast(t)).alias(c)
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), _zero()).alias(c)
+
+    def empty(c: str, t: str) -> Column:
+        return F.coalesce(F.col(c), F.array().cast(t)).alias(c)
+
     total_episodes = F.coalesce(F.col("total_episodes"), _zero())
     return j.select(
         "user_id", z("total"), *[z(s.lower()) for s in STATUSES],

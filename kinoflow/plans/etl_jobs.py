@@ -211,7 +211,10 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     from kinoflow.session import prepare
 
     prepare(spark)
-    out = lambda name: sinks.output_dir(spark, base, name)
+
+    def out(name: str) -> str:
+        return sinks.output_dir(spark, base, name)
+
     pages = read_table(spark, base, "feed_pages")
     starts = ingest.run_start_times(pages)
 

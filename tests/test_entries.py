@@ -27,7 +27,10 @@ def _state(df):
 
 
 def test_add_update_toggle_delete_rules(spark):
-    t = lambda h: T0 + dt.timedelta(hours=h)
+
+    def t(h):
+        return T0 + dt.timedelta(hours=h)
+
     entries = _entries(spark, [(1, 10, "PLAN_TO_WATCH", 5, "n", 3, None, t(-5), True, ["x"], t(-1))])
     cmds = _commands(spark, [
         (1, t(1), 1, 10, "update", '{"status": "WATCHING", "notes": null}'),
@@ -51,7 +54,10 @@ def test_add_update_toggle_delete_rules(spark):
 
 
 def test_update_sets_start_only_once_and_clears_with_null(spark):
-    t = lambda h: T0 + dt.timedelta(hours=h)
+
+    def t(h):
+        return T0 + dt.timedelta(hours=h)
+
     entries = _entries(spark, [(1, 10, "PLAN_TO_WATCH", 5, "n", 3, None, None, False, [], t(-1))])
     cmds = _commands(spark, [
         (1, t(1), 1, 10, "update", '{"status": "WATCHING", "notes": null}'),
