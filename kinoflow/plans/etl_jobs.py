@@ -170,7 +170,11 @@ def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
     merged = merge_into_catalog(read_table(spark, base, "catalog_current"), batch, winners)
     path = sinks.new_snapshot_dir(spark, "catalog_snapshot")
     sinks.write_table(merged, path)
-    log.info("upsert batch: %s input rows, %s distinct keys", rows_seen.get["rows"], keys_seen.get["keys"])
+    try:
+        log.info("upsert batch: %s input rows, %s distinct keys", rows_seen.get["rows"], keys_seen.get["keys"])
+    except Exception:
+        # An empty batch is pruned from the plan and never reports its metrics.
+        log.info("upsert batch: empty")
     out = sinks.read_back(spark, path)
     return out.select("item_id", "title", "score", "members", "genres", "season", "year", "synopsis",
                       "processed_at", "run_id")
@@ -185,8 +189,7 @@ def append_history(spark: SparkSession, base: str) -> DataFrame:
     starts = ingest.run_start_times(pages)
     valid = _stamped(valid_rows(spark, base).join(F.broadcast(starts), "run_id"))
     path = sinks.output_dir(spark, base, "history_appends")
-    sinks.write_partitions(valid.select(*cat.CATALOG_COLUMNS), path, "run_id")
-    appended = sinks.read_back(spark, path).select(*cat.CATALOG_COLUMNS)
+    appended = sinks.write_and_read(valid.select(*cat.CATALOG_COLUMNS), path, "run_id")
     history = read_table(spark, base, "catalog_history").select(*cat.CATALOG_COLUMNS)
     return history.unionByName(appended).select(
         "item_id", "title", "score", "members", "year", "season", "processed_at", "run_id"
@@ -220,8 +223,9 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
 
     # 1. Raw archive, the single consumer of the page scan.
     archive = ingest.land_raw(ingest.scan_pages(pages), starts)
-    sinks.write_partitions(archive, out("raw_records"), "run_id")
-    records = sinks.read_back(spark, out("raw_records")).withColumn("rec", ingest.J.parse(F.col("raw_json")))
+    records = sinks.write_and_read(archive, out("raw_records"), "run_id").withColumn(
+        "rec", ingest.J.parse(F.col("raw_json"))
+    )
 
     # 2. Rejects and valid batches.
     classified = ingest.classify_records(records)
@@ -231,16 +235,13 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     sinks.write_partitions(rejects, out("quarantine"), "run_id")
     clean = ingest.normalize_classified(classified, ["run_id", "feed", "page", "pos", "fetched_at"])
     valid = ingest.filter_valid(clean, starts).join(F.broadcast(starts), "run_id")
-    sinks.write_partitions(_stamped(valid), out("valid_batches"), "run_id")
-    valid = sinks.read_back(spark, out("valid_batches"))
+    valid = sinks.write_and_read(_stamped(valid), out("valid_batches"), "run_id")
 
     # 3. Quality results and summaries per run.
     results = suite_for_runs(valid.drop("as_of"), starts)
-    sinks.write_partitions(results, out("quality_results"), "run_id")
-    summary = quality.summarize_suite(sinks.read_back(spark, out("quality_results")), "run_id")
+    summary = quality.summarize_suite(sinks.write_and_read(results, out("quality_results"), "run_id"), "run_id")
     gate = quality.quality_gate(summary, threshold)
-    sinks.write_partitions(gate, out("quality_summary"), "run_id")
-    loads = sinks.read_back(spark, out("quality_summary")).where("load").select("run_id")
+    loads = sinks.write_and_read(gate, out("quality_summary"), "run_id").where("load").select("run_id")
 
     # 4. Upsert the loaded runs; 5. snapshot, history, run log.
     loaded = valid.join(F.broadcast(loads), "run_id", "left_semi")

@@ -52,8 +52,7 @@ def land_raw(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
     raw = ingest.land_raw(ingest.scan_pages(pages), ingest.run_start_times(pages))
     path = sinks.output_dir(spark, base, "raw_records")
-    sinks.write_partitions(raw, path, "run_id")
-    return sinks.read_back(spark, path).select(
+    return sinks.write_and_read(raw, path, "run_id").select(
         "run_id", "feed", "page", "pos", "item_id", "raw_json", "source", "ingested_at"
     )
 
@@ -64,8 +63,7 @@ def reject_malformed(spark: SparkSession, base: str) -> DataFrame:
         "run_id", "feed", "page", "pos", "reason", ingest.record_json(F.col("rec")).alias("raw_json")
     )
     path = sinks.output_dir(spark, base, "quarantine")
-    sinks.write_partitions(rejects, path, "run_id")
-    return sinks.read_back(spark, path).select("run_id", "feed", "page", "pos", "reason")
+    return sinks.write_and_read(rejects, path, "run_id").select("run_id", "feed", "page", "pos", "reason")
 
 
 def normalize_records(spark: SparkSession, base: str) -> DataFrame:

@@ -44,5 +44,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read an output back; with ``schema`` an empty output reads as no rows."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def write_and_read(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` partitioned by ``by`` (replacing its partitions) and read it back
+    with the same schema, so an empty batch still reads as an empty table."""
+    write_partitions(df, path, by)
+    return read_back(df.sparkSession, path, schema=df.schema).select(*df.columns)
