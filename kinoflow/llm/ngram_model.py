@@ -69,7 +69,7 @@ def _parts(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.Record
     order = np.argsort(shard, kind="stable")
     keys, counts, shard = keys[order], counts[order], shard[order]
     names, first = np.unique(shard, return_index=True)
-    last = np.append(first[1:], len(shard))
+    last = np.append(first, len(shard))[1:]
     return pa.record_batch({
         "shard": pa.array(names, pa.int32()),
         "keys": pa.array([pack_sorted(keys[a:b]) for a, b in zip(first, last, strict=True)], pa.binary()),
