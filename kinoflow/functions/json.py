@@ -108,14 +108,25 @@ def as_typed(v: Column, json_kind: str, sql_type: str) -> Column:
     return F.when(cond, F.try_variant_get(v, "$", sql_type))
 
 
-def names_of(v: Column) -> Column:
-    """Array of objects -> their non-empty ``name`` values in order; [] otherwise."""
+def computed_once(c: Column) -> Column:
+    """``c``, in a form that the optimizer does not copy into filters.
+
+    Spark moves a filter on a computed column below the computation by copying
+    the expression, and with it every JSON parse in it. It leaves filters on
+    non-deterministic columns where they are; a partition's number, which is
+    never negative, makes one without changing the value.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
+def names_of(v: Column, keep_empty: bool = False) -> Column:
+    """Array of objects -> their ``name`` values in order, by default without empty ones; [] otherwise."""
     arr = F.try_variant_get(v, "$", "array<variant>")
     names = F.transform(
         arr,
         lambda e: F.when(kind(e) == "OBJECT", as_string(field(e, "$.name"))),
     )
     return F.coalesce(
-        F.filter(names, lambda n: n.isNotNull() & (n != "")),
+        F.filter(names, lambda n: n.isNotNull() & (F.lit(keep_empty) | (n != ""))),
         F.array().cast("array<string>"),
     )

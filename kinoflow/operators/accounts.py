@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Well-formed email: non-space, non-@ characters, one @, then such characters
 # with a dot that is neither first nor last. (?U) makes \\s Unicode-aware.
-EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
 def validate_registrations(requests: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one group's requests in order against its accounts (rows with
     ``request_id`` NULL are the starting accounts)."""
     start = pdf[pdf["request_id"].isna()]
-    reqs = pdf[pdf["request_id"].notna()].sort_values("request_id")
+    reqs = pdf[pdf["request_id"].notna()].sort_values("request_id", key=lambda ids: ids.map(int))
     by_id = {int(r.user_id): [r.username, r.email, r.created_at, r.updated_at] for r in start.itertuples()}
     names = {v[0]: k for k, v in by_id.items()}
     mails = {v[1]: k for k, v in by_id.items()}
@@ -91,25 +91,26 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["user_id", "username", "email", "created_at", "updated_at"])
 
 
-def _components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite (node, key) graph by label propagation.
 
-    Each round is two grouped aggregates; it stops when no label changes.
-    Returns ``node, component``.
+    In each round a node takes the smallest label among its neighbours, then
+    the label that this label's own node has by now, so long chains take few
+    rounds. It goes on until no label changes. Returns ``node, component``.
     """
     spark = edges.sparkSession
     labels = edges.select("node").distinct().withColumn("component", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("component").alias("k_comp"))
         new = edges.join(key_min, "key").groupBy("node").agg(F.min("k_comp").alias("component"))
-        new = new.checkpoint()
+        ahead = new.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        new = new.join(ahead, "component").select("node", F.col("next").alias("component")).checkpoint()
         changed = new.join(labels.withColumnRenamed("component", "old"), "node").where(
             F.col("component") != F.col("old")
         ).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def replay_requests(requests: DataFrame, accounts: DataFrame, kinds: tuple[str, ...] = ("register", "update"),
@@ -172,6 +173,9 @@ def replay_requests(requests: DataFrame, accounts: DataFrame, kinds: tuple[str,
         F.lit(None).cast("boolean").alias("valid"), F.lit(None).cast("bigint").alias("new_user_id"),
         "created_at", "updated_at",
     )).select(*cols)
+    # A nullable whole-number column reaches pandas as floats, which cannot hold every id.
+    ids = ["request_id", "user_id", "new_user_id"]
+    group_rows = group_rows.withColumns({c: F.col(c).cast("string") for c in ids})
     replayed = group_rows.groupBy("component").applyInPandas(
         lambda pdf: _replay_group(pdf),
         "user_id bigint, username string, email string, created_at timestamp, updated_at timestamp",

@@ -229,3 +229,26 @@ def profile_table(df: DataFrame) -> DataFrame:
         ]
     )
     return row.select(F.inline(profile))
+
+
+def rank_movement(history: DataFrame) -> DataFrame:
+    """Per item and load, the change of its rank since the item's previous load.
+
+    Copies of a load's row collapse to the latest ``processed_at``, then the
+    smallest rank. A climb is negative; the first load has no previous rank.
+    """
+    loads = history.groupBy("item_id", "run_id").agg(
+        F.max(F.struct("processed_at", (-F.col("rank")).alias("down"))).alias("r")
+    ).select("item_id", "run_id", "r.processed_at", (-F.col("r.down")).alias("rank"))
+    order = Window.partitionBy("item_id").orderBy("processed_at", "run_id")
+    loads = loads.withColumns({f"prev_{c}": F.lag(c).over(order) for c in ("run_id", "rank")})
+    return loads.withColumn("rank_delta", F.col("rank") - F.col("prev_rank"))
+
+
+def genre_season_share(catalog: DataFrame) -> DataFrame:
+    """Each genre's share of the scored items of a release year and season."""
+    scored = catalog.where("year is not null and season is not null and score > 0 and not isnan(score)")
+    sizes = scored.groupBy("year", "season").agg(F.count("*").alias("season_items"))
+    genres = scored.select("year", "season", F.explode(F.array_distinct("genres")).alias("genre")).where("genre is not null")
+    counts = genres.groupBy("year", "season", "genre").agg(F.count("*").alias("item_count"))
+    return counts.join(sizes, ["year", "season"]).withColumn("share", F.col("item_count") / F.col("season_items"))

@@ -204,7 +204,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the variant fields used by cleaning."""
     df = _record_fields(records)
     item_id = J.as_integer(F.col("_mal_id"), _k("mal_id"))
-    return df.withColumn("_item_id", item_id).withColumn("reason", _reject_reason(F.col("_item_id")))
+    return df.withColumn("_item_id", item_id).withColumn(
+        "reason", J.computed_once(_reject_reason(F.col("_item_id")))
+    )
 
 
 def reject_malformed(records: DataFrame) -> DataFrame:
@@ -219,13 +221,13 @@ def _optional_text(v: Column, k: Column | None = None) -> Column:
 
 _ISO_DATE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 date or date-time, with ``Z`` or an offset, as a UTC instant; else NULL."""
+    """ISO-8601 date-time with ``Z`` or an offset, as a UTC instant; else NULL."""
     return F.when(text.rlike(_ISO_DATE), F.try_to_timestamp(F.regexp_replace(text, ",", ".")))
 
 
@@ -337,13 +339,13 @@ def project_items(records: DataFrame) -> DataFrame:
             J.present(images),
             F.coalesce(F.when(large != "", large), normal),
         ).alias("image_url"),
-        J.names_of(J.field(r, "$.genres")).alias("genres"),
+        J.names_of(J.field(r, "$.genres"), keep_empty=True).alias("genres"),
         J.as_typed(J.field(r, "$.episodes"), "integer", "bigint").alias("episodes"),
         J.as_typed(J.field(r, "$.status"), "string", "string").alias("status"),
         J.as_typed(J.field(r, "$.score"), "number", "double").alias("score"),
         J.as_typed(J.field(r, "$.year"), "integer", "bigint").alias("year"),
         J.as_typed(J.field(r, "$.rating"), "string", "string").alias("rating"),
-        J.names_of(J.field(r, "$.studios")).alias("studios"),
+        J.names_of(J.field(r, "$.studios"), keep_empty=True).alias("studios"),
     )
 
 

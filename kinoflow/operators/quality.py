@@ -91,19 +91,18 @@ def run_suite(batches: DataFrame, groups: DataFrame, key: str, rules: list[Rule]
     its results. Rule bounds may be columns of ``groups``.
     """
     cols = set(batches.columns)
-    rows = batches.join(F.broadcast(groups), key, "right")
-    present = F.col("__present")
-    rows = rows.withColumn("__present", F.lit(1))
-    aggs = [F.count(present).alias("__n")]
+    rows = batches.join(groups, key)
+    aggs = [F.count("*").alias("__n")]
     for i, r in enumerate(rules):
         if r.column is not None and r.column in cols and r.kind not in ("exists", "row_count", "unique"):
             c = F.col(r.column)
-            aggs.append(F.count_if(present.isNotNull() & c.isNull()).alias(f"m{i}"))
+            aggs.append(F.count_if(c.isNull()).alias(f"m{i}"))
             if r.kind != "not_null":
-                aggs.append(F.count_if(present.isNotNull() & _violates(r, c)).alias(f"u{i}"))
+                aggs.append(F.count_if(_violates(r, c)).alias(f"u{i}"))
         elif r.kind == "unique" and r.column in cols:
-            aggs.append(F.count_if(present.isNotNull() & F.col(r.column).isNull()).alias(f"m{i}"))
-    per_group = rows.groupBy(key).agg(*aggs)
+            aggs.append(F.count_if(F.col(r.column).isNull()).alias(f"m{i}"))
+    sums = rows.groupBy(key).agg(*aggs)
+    per_group = groups.join(sums, key, "left").na.fill(0, [c for c in sums.columns if c != key])
 
     for i, r in enumerate(rules):
         if r.kind == "unique" and r.column in cols:

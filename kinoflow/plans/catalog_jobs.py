@@ -85,6 +85,24 @@ def history_score_changes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def item_rank_movement(spark: SparkSession, base: str) -> DataFrame:
+    """How far each item climbed or fell between its loads, over the whole history."""
+    history = [
+        read_table(spark, base, name).select("item_id", "run_id", "processed_at", "rank")
+        for name in ("catalog_history", "ranked_loads")
+    ]
+    return cat.rank_movement(history[0].unionByName(history[1])).select(
+        "item_id", "run_id", "processed_at", "rank", "prev_run_id", "prev_rank", "rank_delta"
+    )
+
+
+def genre_season_share(spark: SparkSession, base: str) -> DataFrame:
+    """Which genres make up each season."""
+    return cat.genre_season_share(read_table(spark, base, "catalog_current")).select(
+        "year", "season", "genre", "item_count", "season_items", "share"
+    )
+
+
 def rebuild_catalog_from_history(spark: SparkSession, base: str) -> DataFrame:
     """The latest history row of every item, as a recovered current catalog."""
     return cat.latest_per_item(read_table(spark, base, "catalog_history")).select(*cat.CATALOG_COLUMNS)
@@ -203,3 +221,24 @@ SELECT * EXCLUDE (rn) FROM (
   FROM catalog_history) t
 WHERE rn = 1
 """
+
+ITEM_RANK_MOVEMENT_SQL = """
+WITH one AS (
+    SELECT item_id, run_id, processed_at, rank FROM
+        (SELECT item_id, run_id, processed_at, rank FROM catalog_history
+         UNION ALL SELECT item_id, run_id, processed_at, rank FROM ranked_loads)
+    QUALIFY row_number() OVER (PARTITION BY item_id, run_id ORDER BY processed_at DESC, rank ASC NULLS LAST) = 1)
+SELECT item_id, run_id, processed_at, rank, lag(run_id) OVER w AS prev_run_id, lag(rank) OVER w AS prev_rank,
+       rank - lag(rank) OVER w AS rank_delta
+FROM one WINDOW w AS (PARTITION BY item_id ORDER BY processed_at, run_id)
+"""
+
+GENRE_SEASON_SHARE_SQL = """
+WITH scored AS (
+    SELECT * FROM catalog_current WHERE year IS NOT NULL AND season IS NOT NULL AND score > 0 AND NOT isnan(score)),
+sizes AS (SELECT year, season, count(*) AS season_items FROM scored GROUP BY ALL),
+listed AS (SELECT DISTINCT item_id, year, season, unnest(genres) AS genre FROM scored)
+SELECT year, season, genre, count(*) AS item_count, any_value(season_items) AS season_items,
+       count(*) / any_value(season_items) AS share
+FROM listed JOIN sizes USING (year, season) WHERE genre IS NOT NULL GROUP BY year, season, genre
+"""

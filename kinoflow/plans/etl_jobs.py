@@ -188,8 +188,8 @@ def append_history(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "feed_pages")
     starts = ingest.run_start_times(pages)
     valid = _stamped(valid_rows(spark, base).join(F.broadcast(starts), "run_id"))
-    path = sinks.output_dir(spark, base, "history_appends")
-    appended = sinks.write_and_read(valid.select(*cat.CATALOG_COLUMNS), path, "run_id")
+    path = sinks.output_dir(spark, base, "history_of_all_runs")
+    appended = sinks.replace_runs(valid.select(*cat.CATALOG_COLUMNS), path, starts)
     history = read_table(spark, base, "catalog_history").select(*cat.CATALOG_COLUMNS)
     return history.unionByName(appended).select(
         "item_id", "title", "score", "members", "year", "season", "processed_at", "run_id"
@@ -223,7 +223,7 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
 
     # 1. Raw archive, the single consumer of the page scan.
     archive = ingest.land_raw(ingest.scan_pages(pages), starts)
-    records = sinks.write_and_read(archive, out("raw_records"), "run_id").withColumn(
+    records = sinks.replace_runs(archive, out("raw_records"), starts).withColumn(
         "rec", ingest.J.parse(F.col("raw_json"))
     )
 
@@ -232,23 +232,23 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     rejects = classified.where(F.col("reason").isNotNull()).select(
         "run_id", "feed", "page", "pos", "reason", "raw_json"
     )
-    sinks.write_partitions(rejects, out("quarantine"), "run_id")
+    sinks.replace_runs(rejects, out("quarantine"), starts)
     clean = ingest.normalize_classified(classified, ["run_id", "feed", "page", "pos", "fetched_at"])
     valid = ingest.filter_valid(clean, starts).join(F.broadcast(starts), "run_id")
-    valid = sinks.write_and_read(_stamped(valid), out("valid_batches"), "run_id")
+    valid = sinks.replace_runs(_stamped(valid), out("valid_batches"), starts)
 
     # 3. Quality results and summaries per run.
     results = suite_for_runs(valid.drop("as_of"), starts)
-    summary = quality.summarize_suite(sinks.write_and_read(results, out("quality_results"), "run_id"), "run_id")
+    summary = quality.summarize_suite(sinks.replace_runs(results, out("quality_results"), starts), "run_id")
     gate = quality.quality_gate(summary, threshold)
-    loads = sinks.write_and_read(gate, out("quality_summary"), "run_id").where("load").select("run_id")
+    loads = sinks.replace_runs(gate, out("quality_summary"), starts).where("load").select("run_id")
 
     # 4. Upsert the loaded runs; 5. snapshot, history, run log.
     loaded = valid.join(F.broadcast(loads), "run_id", "left_semi")
     merged = merge_into_catalog(read_table(spark, base, "catalog_current"), loaded)
     snapshot = sinks.new_snapshot_dir(spark, "catalog_snapshot")
     sinks.write_table(merged.select(*cat.CATALOG_COLUMNS), snapshot)
-    sinks.write_partitions(loaded.select(*cat.CATALOG_COLUMNS), out("history_appends"), "run_id")
+    sinks.replace_runs(loaded.select(*cat.CATALOG_COLUMNS), out("history_of_loaded_runs"), starts)
     sinks.write_table(runs.fold_run_log(read_table(spark, base, "run_events")), out("run_log"))
     return sinks.read_back(spark, snapshot).select(*cat.CATALOG_COLUMNS)
 

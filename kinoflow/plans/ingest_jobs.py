@@ -51,8 +51,8 @@ def land_raw(spark: SparkSession, base: str) -> DataFrame:
     a rerun replaces that run's partition."""
     pages = _pages(spark, base)
     raw = ingest.land_raw(ingest.scan_pages(pages), ingest.run_start_times(pages))
-    path = sinks.output_dir(spark, base, "raw_records")
-    return sinks.write_and_read(raw, path, "run_id").select(
+    path = sinks.output_dir(spark, base, "archived_records")
+    return sinks.replace_runs(raw, path, ingest.run_start_times(pages)).select(
         "run_id", "feed", "page", "pos", "item_id", "raw_json", "source", "ingested_at"
     )
 
@@ -62,8 +62,9 @@ def reject_malformed(spark: SparkSession, base: str) -> DataFrame:
     rejects = ingest.reject_malformed(_records(spark, base)).select(
         "run_id", "feed", "page", "pos", "reason", ingest.record_json(F.col("rec")).alias("raw_json")
     )
-    path = sinks.output_dir(spark, base, "quarantine")
-    return sinks.write_and_read(rejects, path, "run_id").select("run_id", "feed", "page", "pos", "reason")
+    path = sinks.output_dir(spark, base, "rejected_records")
+    runs = ingest.run_start_times(_pages(spark, base))
+    return sinks.replace_runs(rejects, path, runs).select("run_id", "feed", "page", "pos", "reason")
 
 
 def normalize_records(spark: SparkSession, base: str) -> DataFrame:

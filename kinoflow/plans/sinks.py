@@ -8,8 +8,11 @@ replaces its earlier output instead of adding to it.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinoflow.session import fresh_dir, shared_dir
 
@@ -25,21 +28,6 @@ def new_snapshot_dir(spark: SparkSession, name: str) -> str:
     return fresh_dir(spark, name)
 
 
-def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
-
-    Dynamic partition overwrite makes a rerun of one run idempotent while
-    leaving other runs' partitions alone.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -52,8 +40,21 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
     return reader.load(path)
 
 
-def write_and_read(df: DataFrame, path: str, by: str) -> DataFrame:
-    """Write ``df`` partitioned by ``by`` (replacing its partitions) and read it back
-    with the same schema, so an empty batch still reads as an empty table."""
-    write_partitions(df, path, by)
-    return read_back(df.sparkSession, path, schema=df.schema).select(*df.columns)
+def replace_runs(df: DataFrame, path: str, runs: DataFrame) -> DataFrame:
+    """Make ``df`` the only rows of all ``runs`` below ``path``; return every run's rows.
+
+    Each attempt adds a folder of its own and a list of the runs it covers. A
+    run's rows are those of the latest attempt that covers it, so a rerun that
+    yields nothing also replaces what was there, and an interrupted attempt
+    changes nothing.
+    """
+    spark = df.sparkSession
+    attempt = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    rows = df.withColumn("attempt", attempt)
+    rows.write.mode("append").partitionBy("attempt", "run_id").parquet(f"{path}/rows")
+    covered = runs.select("run_id").distinct().withColumn("attempt", attempt)
+    covered.write.mode("append").parquet(f"{path}/attempts")
+    latest = spark.read.schema(covered.schema).parquet(f"{path}/attempts")
+    latest = latest.groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    written = spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    return written.join(latest, ["run_id", "attempt"], "left_semi").select(*df.columns)

@@ -16,6 +16,8 @@ CASES = [
     ("monthly_load_trend", jobs.monthly_load_trend, jobs.MONTHLY_LOAD_TREND_SQL),
     ("genre_panel_counts", jobs.genre_panel_counts, jobs.GENRE_PANEL_COUNTS_SQL),
     ("history_score_changes", jobs.history_score_changes, jobs.HISTORY_SCORE_CHANGES_SQL),
+    ("item_rank_movement", jobs.item_rank_movement, jobs.ITEM_RANK_MOVEMENT_SQL),
+    ("genre_season_share", jobs.genre_season_share, jobs.GENRE_SEASON_SHARE_SQL),
     ("rebuild_catalog_from_history", jobs.rebuild_catalog_from_history, jobs.REBUILD_CATALOG_FROM_HISTORY_SQL),
 ]
 
