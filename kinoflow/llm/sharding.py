@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 LEAST_CELLS, CELL_ROWS = 1024, 20_000
 
 
-def _numbered(rows: DataFrame, within: list[str], cell: Column, order: list[str], name: str) -> DataFrame:
-    """Number rows from 0 in the order of (cell, order), for each value of ``within``.
+def _numbered(rows: DataFrame, group: Column, cell: Column, order: list[str], name: str) -> DataFrame:
+    """Number rows from 0 in the order of (cell, order) within each group; add the group's size.
 
     Rows are sorted cell by cell; only the cells' counts are summed up along
-    the whole order.
+    the whole order. They are joined by the keys by which the rows were sorted,
+    so the rows move once.
     """
-    keys = [*within, "cell"]
-    rows = rows.withColumn("cell", cell)
-    ahead = Window.partitionBy(*within).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    offsets = offsets.withColumn("ahead", F.coalesce(F.sum("n").over(ahead), F.lit(0))).drop("n")
-    offsets = offsets.toDF(*(f"at_{k}" for k in keys), "ahead")
-    same = [F.col(k).eqNullSafe(F.col(f"at_{k}")) for k in keys]
+    keys = ["group", "cell"]
+    rows = rows.withColumns({"group": group, "cell": cell})
+    cells = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("group")
+    ahead = whole.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.sum("n").over(ahead), F.lit(0))
+    cells = cells.select(*keys, ahead.alias("ahead"), F.sum("n").over(whole).alias("size"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    rows = rows.withColumn("place", place).join(offsets, same)
-    return rows.withColumn(name, F.col("ahead") + F.col("place") - 1).drop("place", "cell", *offsets.columns)
+    rows = rows.withColumn("place", place).join(cells, keys)
+    return rows.withColumn(name, F.col("ahead") + F.col("place") - 1).drop("place", "ahead", *keys)
 
 
 def interleave_shards(
@@ -49,13 +50,11 @@ def interleave_shards(
         F.xxhash64(*documents.columns).alias("tie"),
         F.struct(*documents.columns).alias("row"),
     )
-    sizes = documents.groupBy(F.col(source).alias("of")).agg(F.count("*").alias("size"))
     cell = F.shiftright(F.shiftright("draw", 32) * cells, 31)
-    rows = _numbered(rows, ["source"], cell, ["draw", "tie"], "rank")
-    rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("of")))
+    rows = _numbered(rows, F.xxhash64("source"), cell, ["draw", "tie"], "rank")
     rows = rows.select("row", "source", ((F.col("rank") + 0.5) / F.col("size")).alias("place_in_source"))
     cell = F.floor(F.col("place_in_source") * cells)
-    rows = _numbered(rows, [], cell, ["place_in_source", "source"], "position")
+    rows = _numbered(rows, F.lit(0), cell, ["place_in_source", "source"], "position")
     # Shard s begins at the ceiling of s * total / shards, in whole numbers.
     rows = rows.withColumn("shard", F.expr(f"position * {shards} div {max(total, 1)}"))
     slot = F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}")
