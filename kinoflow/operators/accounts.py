@@ -8,7 +8,7 @@ emails are unique and compared exactly (case-sensitive, untrimmed).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Well-formed email: non-space, non-@ characters, one @, then such characters
@@ -27,6 +27,31 @@ def validate_registrations(requests: DataFrame) -> DataFrame:
     return regs.select("request_id", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
 
 
+def signup_retention(accounts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per sign-up month and month since: how many of its accounts were active.
+
+    Months run up to the latest action of any kind; ``inactive`` is no
+    activity, and neither is what came before the sign-up. Actions are first
+    reduced to the latest one per user and month.
+    """
+    def month(c: str) -> Column:
+        return F.trunc(F.col(c), "month")
+
+    last = actions.agg(F.max(month("ts"))).first()[0]
+    members = accounts.where("created_at is not null").select("user_id", "created_at", month("created_at").alias("cohort")).distinct()
+    since = F.months_between(F.lit(last).cast("date"), "cohort").cast("int")
+    cohorts = members.groupBy("cohort").agg(F.count("*").alias("cohort_size")).where(since >= 0)
+    cohorts = cohorts.select("*", F.explode(F.sequence(F.lit(0), since)).alias("month_index"))
+    seen = actions.where("not action <=> 'inactive'").groupBy("user_id", month("ts").alias("month")).agg(F.max("ts").alias("ts"))
+    active = members.join(seen, "user_id").where("ts >= created_at")
+    active = active.withColumn("month_index", F.months_between("month", "cohort").cast("int"))
+    active = active.groupBy("cohort", "month_index").agg(F.count("*").alias("active"))
+    size, users = F.col("cohort_size"), F.coalesce("active", F.lit(0))
+    return cohorts.join(active, ["cohort", "month_index"], "left").select(
+        "cohort", "month_index", "cohort_size", users.alias("active_users"), (users / size).alias("retention")
+    )
+
+
 def registration_conflicts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Whether each registration clashes with a stored account: 'username' first,
     then 'email'. Two equi-joins on distinct keys, never one OR join."""

@@ -33,17 +33,30 @@ def rankable(catalog: DataFrame) -> DataFrame:
     )
 
 
-def season_rank(catalog: DataFrame, per_load: bool = False) -> DataFrame:
+def season_rank(catalog: DataFrame) -> DataFrame:
     """Number every rankable item within its (year, season).
 
-    Order: score descending, members descending with NULL last, item id, and
-    for history (``per_load``) the run id as the final tie-break.
+    Order: score descending, members descending with NULL last, item id.
     """
-    order = _score_order() + ([F.col("run_id").asc()] if per_load else [])
-    w = Window.partitionBy("year", "season").orderBy(*order)
+    w = Window.partitionBy("year", "season").orderBy(*_score_order())
     return rankable(catalog).withColumn("season_rank", F.row_number().over(w))
 
 
+def season_rank_of_loads(history: DataFrame) -> DataFrame:
+    """The season ranking of a history, with the run id as the final tie-break.
+
+    There are few seasons however long the history grows, so only the rows of
+    one score are sorted in one place. The rows with a better score are counted
+    from one number per score.
+    """
+    rows, keys = rankable(history), ["year", "season", "score"]
+    ahead = Window.partitionBy("year", "season").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    better = rows.groupBy(*keys).count().select(*keys, F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("better"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_score_order(), "run_id"))
+    ranked = rows.withColumn("place", place).join(better, keys)
+    return ranked.withColumn("season_rank", (F.col("better") + F.col("place")).cast("int")).drop("better", "place")
+
+
 def season_top(catalog: DataFrame, year: int, season: str, k: int = 10) -> DataFrame:
     """The first ``k`` ranks of one season. The season filter runs before the
     window, so only that season is sorted, and the rank limit plans as a
@@ -252,3 +265,42 @@ def genre_season_share(catalog: DataFrame) -> DataFrame:
     genres = scored.select("year", "season", F.explode(F.array_distinct("genres")).alias("genre")).where("genre is not null")
     counts = genres.groupBy("year", "season", "genre").agg(F.count("*").alias("item_count"))
     return counts.join(sizes, ["year", "season"]).withColumn("share", F.col("item_count") / F.col("season_items"))
+
+
+def item_versions(loads: DataFrame, values: tuple[str, ...] = ("title", "genres", "status", "episodes")) -> DataFrame:
+    """Periods during which an item's ``values`` stayed the same, numbered from 1 per item.
+
+    Rows of equal item and run are one load. The last period is open
+    (``valid_to`` NULL); earlier values that return start a new period.
+    """
+    state = F.struct(*values)
+    rows = loads.groupBy("item_id", "run_id").agg(F.max(F.struct("processed_at", state.alias("state"))).alias("load"))
+    rows = rows.select("item_id", "run_id", "load.*")
+    order = Window.partitionBy("item_id").orderBy("processed_at", "run_id")
+    rows = rows.withColumn("starts", (~F.col("state").eqNullSafe(F.lag("state").over(order))).cast("int"))
+    rows = rows.withColumn("version", F.sum("starts").over(order).cast("int"))
+    versions = rows.groupBy("item_id", "version").agg(
+        F.min("processed_at").alias("valid_from"), F.first("state").alias("state"), F.count("*").alias("loads")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("version"))
+    return versions.select("item_id", "version", "valid_from", until.alias("valid_to"), "state.*", "loads")
+
+
+def load_changes(batches: DataFrame, columns: list[str]) -> DataFrame:
+    """What is new or differs in each run, against the item's latest earlier run.
+
+    ``batches`` holds one row per (run_id, item_id) and the run's start as
+    ``as_of``. Items that did not change have no row; an item that a run lacks
+    is not gone.
+    """
+    order = Window.partitionBy("item_id").orderBy("as_of", "run_id")
+    rows = batches.select("run_id", "item_id", "as_of", F.struct(*columns).alias("now"))
+    rows = rows.withColumns({"before": F.lag("now").over(order), "prev_run_id": F.lag("run_id").over(order)})
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(columns)]
+    is_new = F.col("prev_run_id").isNull()
+    changed = F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    rows = rows.select(
+        "run_id", "item_id", F.when(is_new, "new").otherwise("changed").alias("change"), "prev_run_id",
+        changed.alias("changed_columns"),
+    )
+    return rows.where((F.col("change") == "new") | (F.size("changed_columns") > 0))

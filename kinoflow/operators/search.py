@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoflow.functions.text import split_terms
+from kinoflow.functions.text import split_terms, strip_unicode
 
 
 def all_genres_match(genres: Column, terms: list[str]) -> Column:
@@ -187,3 +187,43 @@ def sample_ranked(catalog: DataFrame, users: DataFrame, seed: int = 42, pool: in
         "_slot", F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.col("_size"))
     )
     return picks.join(F.broadcast(numbered.select("_slot", "item_id")), "_slot").select("user_id", "item_id")
+
+
+GRAM = 3
+
+
+def _grams(text: Column, n: Column | int) -> Column:
+    """All runs of ``n`` characters of the text; none when it is shorter."""
+    last = F.length(text) - n + 1
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(text, i, F.lit(n) if isinstance(n, int) else n))
+    return F.when(last > 0, runs).otherwise(F.array().cast("array<string>"))
+
+
+def search_demand(actions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per searched text: searches, users, the latest search and the titles it finds.
+
+    Case and outer white space don't matter; a title matches when it contains
+    the text. Titles are indexed by their runs of up to ``GRAM`` characters,
+    and a text only meets the titles that share its rarest run.
+    """
+    text = F.lower(strip_unicode(F.col("query_text")))
+    asked = actions.where("action = 'search'").withColumn("search_text", text).where("search_text != ''")
+    asked = asked.groupBy("search_text").agg(
+        F.count("*").alias("searches"), F.countDistinct("user_id").alias("users"), F.max("ts").alias("last_ts")
+    )
+    names = [F.coalesce(F.lower(name), F.lit("")).alias(name) for name in ("title", "title_english")]
+    titles = catalog.select(*names).groupBy("title", "title_english").agg(F.count("*").alias("n"))
+    runs = F.array_distinct(F.concat(*(_grams(F.col(t), n) for t in ("title", "title_english") for n in range(1, GRAM + 1))))
+    index = titles.select("*", F.explode(runs).alias("gram"))
+    held = index.groupBy("gram").agg(F.count("*").alias("held"))
+    grams = F.explode(_grams(F.col("search_text"), F.least(F.length("search_text"), F.lit(GRAM)))).alias("gram")
+    rarest = asked.select("search_text", grams).join(held, "gram", "left").groupBy("search_text").agg(
+        F.min_by("gram", F.struct(F.coalesce("held", F.lit(0)), "gram")).alias("gram")
+    )
+    found = rarest.join(index, "gram").where(
+        F.contains("title", "search_text") | F.contains("title_english", "search_text")
+    )
+    matches = found.groupBy("search_text").agg(F.sum("n").alias("matches"))
+    return asked.join(matches, "search_text", "left").select(
+        "search_text", "searches", "users", F.coalesce("matches", F.lit(0)).alias("matches"), "last_ts"
+    )

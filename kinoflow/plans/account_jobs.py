@@ -45,6 +45,11 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
     return out.select("user_id", "username", "email", "created_at", "updated_at")
 
 
+def signup_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sign-up cohorts and how many of their accounts stay active."""
+    return acc.signup_retention(_accounts(spark, base), read_table(spark, base, "client_actions"))
+
+
 ACCOUNT_CONFLICTS_SQL = """
 SELECT r.request_id, r.username, r.email,
   CASE WHEN EXISTS (SELECT 1 FROM accounts a WHERE a.username = r.username) THEN 'username'
@@ -62,3 +67,16 @@ t AS (
 SELECT t.request_id, a.user_id, a.username, a.email, a.created_at
 FROM t LEFT JOIN accounts a ON a.user_id = t.uid
 """
+
+SIGNUP_RETENTION_SQL = """
+WITH last AS (SELECT date_trunc('month', max(ts)) AS last FROM client_actions),
+members AS (SELECT user_id, created_at, date_trunc('month', created_at) AS cohort FROM accounts),
+cohorts AS (
+  SELECT cohort, count(*) AS cohort_size, unnest(range(0, date_diff('month', cohort, any_value(last)) + 1)) AS month_index
+  FROM members, last GROUP BY cohort),
+active AS (
+  SELECT cohort, date_diff('month', cohort, date_trunc('month', ts)) AS month_index, count(DISTINCT user_id) AS n
+  FROM members JOIN client_actions USING (user_id) WHERE action <> 'inactive' AND ts >= created_at GROUP BY ALL)
+SELECT cohort::DATE AS cohort, month_index, cohort_size, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_size AS retention
+FROM cohorts LEFT JOIN active USING (cohort, month_index)
+"""

@@ -22,10 +22,15 @@ def season_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def season_rank_history(spark: SparkSession, base: str) -> DataFrame:
     """The season ranking over the history, one row per item and load."""
-    ranked = cat.season_rank(read_table(spark, base, "catalog_history"), per_load=True)
+    ranked = cat.season_rank_of_loads(read_table(spark, base, "catalog_history"))
     return ranked.select("year", "season", "item_id", "run_id", "title", "score", "members", "season_rank")
 
 
+def item_versions(spark: SparkSession, base: str) -> DataFrame:
+    """From when to when each item had its title, genres, status and episodes."""
+    return cat.item_versions(read_table(spark, base, "ranked_loads"))
+
+
 def season_top(spark: SparkSession, base: str, year: int = 2025, season: str = "spring", k: int = 10) -> DataFrame:
     """The ten best-ranked items of one season."""
     top = cat.season_top(read_table(spark, base, "catalog_current"), year, season, k)
@@ -242,3 +247,21 @@ SELECT year, season, genre, count(*) AS item_count, any_value(season_items) AS s
        count(*) / any_value(season_items) AS share
 FROM listed JOIN sizes USING (year, season) WHERE genre IS NOT NULL GROUP BY year, season, genre
 """
+
+ITEM_VERSIONS_SQL = """
+WITH loads AS (
+  SELECT DISTINCT ON (item_id, run_id) item_id, run_id, processed_at, title, genres, status, episodes FROM ranked_loads),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR genres IS DISTINCT FROM lag(genres) OVER w
+         OR status IS DISTINCT FROM lag(status) OVER w OR episodes IS DISTINCT FROM lag(episodes) OVER w AS starts
+  FROM loads WINDOW w AS (PARTITION BY item_id ORDER BY processed_at, run_id)),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY item_id ORDER BY processed_at, run_id) AS version FROM marked),
+versions AS (
+  SELECT item_id, version, min(processed_at) AS valid_from, any_value(title) AS title, any_value(genres) AS genres,
+         any_value(status) AS status, any_value(episodes) AS episodes, count(*) AS loads
+  FROM numbered GROUP BY item_id, version)
+SELECT item_id, version, valid_from, lead(valid_from) OVER (PARTITION BY item_id ORDER BY version) AS valid_to,
+       title, genres, status, episodes, loads
+FROM versions
+"""

@@ -10,6 +10,7 @@ table rather than from the raw pages.
 from __future__ import annotations
 
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -253,29 +254,49 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     return sinks.read_back(spark, snapshot).select(*cat.CATALOG_COLUMNS)
 
 
-def publish_tables(spark: SparkSession, base: str, database: str = "kinoflow_catalog") -> DataFrame:
-    """Create the catalog database, history table and season-rank view when absent.
+def _publish(spark: SparkSession, base: str, database: str) -> None:
+    """Create the database, the filled history table and the season-rank view where absent.
 
-    Existing objects are left alone (``IF NOT EXISTS``). Returns the objects of
-    the database.
+    The table is created over files that are already complete, so an
+    interrupted call leaves no half-filled table.
     """
     location = sinks.output_dir(spark, base, "warehouse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    history = read_table(spark, base, "catalog_history")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in history.schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.catalog_history ({cols}) USING parquet "
-        f"PARTITIONED BY (run_id) LOCATION '{location}/catalog_history'"
-    )
+    if not spark.catalog.tableExists(f"{database}.catalog_history"):
+        files = sinks.new_snapshot_dir(spark, "published_history")
+        sinks.write_table(read_table(spark, base, "catalog_history").select(*cat.CATALOG_COLUMNS), files)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.catalog_history USING parquet LOCATION '{files}'")
     spark.sql(
         f"""CREATE VIEW IF NOT EXISTS {database}.{SEASON_RANK_VIEW} AS
-        SELECT year, season, item_id, run_id, title, title_english, score, members, popularity, rank,
-               genres, studios, status, episodes,
+        SELECT year, season,
                row_number() OVER (PARTITION BY year, season
-                   ORDER BY score DESC, members DESC NULLS LAST, item_id, run_id) AS season_rank
+                   ORDER BY score DESC, members DESC NULLS LAST, item_id, run_id) AS season_rank,
+               item_id, run_id, title, title_english, score, members, popularity, rank,
+               genres, studios, status, episodes
         FROM {database}.catalog_history
-        WHERE year IS NOT NULL AND season IS NOT NULL AND score > 0"""
+        WHERE year IS NOT NULL AND season IS NOT NULL AND score > 0 AND NOT isnan(score)"""
     )
+
+
+def _database(base: str) -> str:
+    """One database for each folder of tables."""
+    return f"kinoflow_{zlib.crc32(base.rstrip('/').encode()):08x}"
+
+
+def publish_history(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Publish every load as a warehouse table and return its season ranking, a view.
+
+    What exists is left alone: a second call changes nothing.
+    """
+    database = database or _database(base)
+    _publish(spark, base, database)
+    return spark.table(f"{database}.{SEASON_RANK_VIEW}")
+
+
+def publish_tables(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Publish the warehouse where absent and return the objects of its database."""
+    database = database or _database(base)
+    _publish(spark, base, database)
     return spark.sql(f"SHOW TABLES IN {database}").select(
         F.col("tableName").alias("object_name"), F.col("isTemporary").alias("is_temporary")
     )

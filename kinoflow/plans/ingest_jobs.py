@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoflow.operators import ingest
+from kinoflow.operators import catalog, ingest
 from kinoflow.plans import sinks
 from kinoflow.sources import read_table
 
@@ -73,9 +73,9 @@ def normalize_records(spark: SparkSession, base: str) -> DataFrame:
     return clean.select("run_id", "feed", "page", "pos", *ingest.NORMALIZED_COLUMNS)
 
 
-def valid_rows(spark: SparkSession, base: str) -> DataFrame:
+def valid_rows(spark: SparkSession, base: str, table: str = "feed_pages") -> DataFrame:
     """Normalized rows that pass the range rules, with ``fetched_at`` kept for ordering."""
-    pages = _pages(spark, base)
+    pages = read_table(spark, base, table)
     clean = ingest.normalize_records(ingest.scan_pages(pages))
     return ingest.filter_valid(clean, ingest.run_start_times(pages))
 
@@ -99,3 +99,16 @@ def dedupe_first(spark: SparkSession, base: str) -> DataFrame:
     clean = ingest.normalize_records(_records(spark, base)).where(F.col("item_id").isNotNull())
     first = ingest.first_per_key(clean, ["run_id", "item_id"], ["fetched_at", "pos", "feed", "page"])
     return first.select("run_id", "item_id", "feed", "page", "pos", "title")
+
+
+def crawl_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """New and changed items of every crawl, so that other systems load only those.
+
+    The log is kept by run; a rerun replaces the rows of its runs.
+    """
+    runs = ingest.run_start_times(read_table(spark, base, "crawl_pages"))
+    valid = valid_rows(spark, base, "crawl_pages")
+    last = ingest.last_per_key(valid, ["run_id", "item_id"], ["fetched_at", "feed", "page", "pos"])
+    batches = last.select("run_id", *ingest.NORMALIZED_COLUMNS).join(runs.select("run_id", "as_of"), "run_id")
+    changes = catalog.load_changes(batches, ingest.NORMALIZED_COLUMNS)
+    return sinks.replace_runs(changes, sinks.output_dir(spark, base, "crawl_changes"), runs)

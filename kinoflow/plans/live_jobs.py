@@ -46,7 +46,10 @@ def latest_updates(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def trending(spark: SparkSession, base: str, as_of: str = FEED_AS_OF, hours: int = 24, k: int = 5) -> DataFrame:
     """The five items with the best trending rank of the last 24 hours."""
-    out = live.trending(ingested_events(spark, base), as_of, hours, k)
+    end = F.lit(as_of).cast("timestamp")
+    # Copies of a message share their arrival time, so older ones need not be decoded.
+    recent = _messages(spark, base).where(F.col("arrival_ts").between(end - F.expr(f"INTERVAL {hours} HOURS"), end))
+    out = live.trending(live.distinct_events(live.decode_events(recent)), as_of, hours, k)
     return out.select("position", "item_id", "title", "trending_rank", "popularity_change", "last_update")
 
 

@@ -68,6 +68,11 @@ def sample_ranked(spark: SparkSession, base: str, seed: int = 42, pool: int = 20
     return search.sample_ranked(_catalog(spark, base), read_table(spark, base, "accounts"), seed, pool)
 
 
+def search_demand(spark: SparkSession, base: str) -> DataFrame:
+    """What users search for and how many catalog titles each text finds, to show gaps."""
+    return search.search_demand(read_table(spark, base, "client_actions"), _catalog(spark, base))
+
+
 # Reference SQL (DuckDB).
 
 FILTER_ALL_GENRES_SQL = """
@@ -143,3 +148,14 @@ SELECT position, item_id, title, rank, 5 AS next_cursor,
        (SELECT count(*) FROM matched) AS match_count
 FROM result
 """
+
+SEARCH_DEMAND_SQL = """
+WITH asked AS (
+  SELECT lower(trim(query_text, E' \\t\\n\\r\u00a0\u3000')) AS search_text, count(*) AS searches,
+         count(DISTINCT user_id) AS users, max(ts) AS last_ts
+  FROM client_actions WHERE action = 'search' AND query_text IS NOT NULL GROUP BY 1)
+SELECT search_text, searches, users, last_ts,
+       (SELECT count(*) FROM catalog_current c
+        WHERE contains(lower(c.title), search_text) OR contains(lower(c.title_english), search_text)) AS matches
+FROM asked WHERE search_text <> ''
+"""
