@@ -29,7 +29,7 @@ def kind(v: Column) -> Column:
 
     SQL NULL when the value itself is absent.
     """
-    return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return F.substring_index(F.substring_index(F.schema_of_variant(v), "(", 1), "<", 1)
 
 
 def is_null(v: Column) -> Column:
@@ -80,9 +80,9 @@ def as_integer(v: Column, k: Column | None = None) -> Column:
     )
 
 
-def as_json_integer(v: Column) -> Column:
+def as_json_integer(v: Column, k: Column | None = None) -> Column:
     """A JSON number with an integral value as bigint; NULL for anything else."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     d = F.try_variant_get(v, "$", "double")
     return F.when(k.isin(*NUMERIC_KINDS) & (d == F.floor(d)), F.try_variant_get(v, "$", "bigint"))
 
