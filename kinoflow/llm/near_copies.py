@@ -10,6 +10,7 @@ of a band share a bucket.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,19 @@ from kinoflow.llm.storage import stored
 from kinoflow.llm.words import mix, word_hashes
 
 SHINGLE = 5
-#: Two texts at 0.85 similarity miss every band with a chance of about 1 in 100,000.
-BANDS, BAND_VALUES = 24, 6
-_BINS = BANDS * BAND_VALUES
-_EDGES = np.arange(_BINS, dtype=np.uint64) * np.uint64(2**64 // _BINS)
 _WEIGHTS = mix(np.arange(1, 64, dtype=np.uint64)) | np.uint64(1)
 
 
+def band_layout(percent: int) -> tuple[int, int]:
+    """Number of bands and of values in each for links from ``percent`` on.
+
+    Two texts at 0.85 similarity miss all of 24 bands of 6 values with a chance
+    of about 1 in 100,000, two at 0.8 all of 30 bands of 5 with 1 in 150,000.
+    Further below, more pairs are missed.
+    """
+    return (24, 6) if percent >= 85 else (30, 5)
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles.
 
@@ -55,41 +62,43 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total])).view(np.int64)[0])
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of ``BANDS`` bucket keys for each non-empty set."""
-    values = np.zeros((len(sets), _BINS), np.uint64)
-    filled = np.zeros((len(sets), _BINS), bool)
+def band_keys(sets: list[np.ndarray], n_bands: int, n_values: int) -> np.ndarray:
+    """A row of ``n_bands`` bucket keys for each non-empty set."""
+    bins = n_bands * n_values
+    edges = np.arange(bins, dtype=np.uint64) * np.uint64(2**64 // bins)
+    values = np.zeros((len(sets), bins), np.uint64)
+    filled = np.zeros((len(sets), bins), bool)
     for i, s in enumerate(sets):
-        low = np.searchsorted(s, _EDGES)
+        low = np.searchsorted(s, edges)
         filled[i] = low < np.append(low[1:], len(s))
         values[i, filled[i]] = s[low[filled[i]]]
     row, column = np.nonzero(~filled)
     step = np.uint64(0)
     while len(row):
         step += np.uint64(1)
-        donor = (mix(column.astype(np.uint64) * _WEIGHTS[30] + step) % np.uint64(_BINS)).astype(np.int64)
+        donor = (mix(column.astype(np.uint64) * _WEIGHTS[30] + step) % np.uint64(bins)).astype(np.int64)
         found = filled[row, donor]
         values[row[found], column[found]] = values[row[found], donor[found]]
         row, column = row[~found], column[~found]
-    bands = values.reshape(len(sets), BANDS, BAND_VALUES)
-    keys = (bands * _WEIGHTS[:BAND_VALUES]).sum(axis=2, dtype=np.uint64)
-    return mix(keys + _WEIGHTS[31 : 31 + BANDS]).view(np.int64)
+    bands = values.reshape(len(sets), n_bands, n_values)
+    keys = (bands * _WEIGHTS[:n_values]).sum(axis=2, dtype=np.uint64)
+    return mix(keys + _WEIGHTS[31 : 31 + n_bands]).view(np.int64)
 
 
-def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterable[pa.RecordBatch], n_bands: int, n_values: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         sizes = np.array([len(s) for s in sets], np.int64)
         some = sizes > 0
         keys = np.zeros(len(sets), np.int64)
         keys[some] = [set_key(s) for s in sets if len(s)]
-        bands = band_keys([s for s in sets if len(s)])
+        bands = band_keys([s for s in sets if len(s)], n_bands, n_values)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array(sizes),
             "node": pa.array(keys, mask=~some),
             "bands": pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32), bands.ravel()
+                np.concatenate([[0], np.cumsum(some * n_bands)]).astype(np.int32), bands.ravel()
             ),
         })
 
@@ -155,8 +164,10 @@ def find_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     nothing. Repeated rows get equal results.
     """
     documents = documents.select("doc_id", "text")
+    n_bands, n_values = band_layout(percent)
+    sketch = partial(_sketches, n_bands=n_bands, n_values=n_values)
     sketches = stored(
-        documents.mapInArrow(_sketches, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"),
+        documents.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"),
         "sketches",
     )
     nodes = sketches.where("node is not null and doc_id is not null")
@@ -195,8 +206,11 @@ def find_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def keep_one(documents: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each group of near-copies, unchanged."""
-    first = find_near_copies(documents).where("kept").select(F.col("doc_id").alias("id")).distinct()
+def keep_one(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One row of ``documents`` for each group of near-copies, unchanged.
+
+    Texts are linked from ``percent`` similarity on, as in ``find_near_copies``.
+    """
+    first = find_near_copies(documents, percent).where("kept").select(F.col("doc_id").alias("id")).distinct()
     rows = documents.join(first, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     return rows.dropDuplicates(["doc_id", "text"])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kinoflow.llm import (
     license_scan, mixing, near_copies, ngram_model, packing, quality, sharding, toxicity, url_rules, vector_join,
 )
@@ -78,6 +79,17 @@ def test_near_copies_match_brute_force(documents, texts):
     assert near_copies.keep_one(documents).count() == len(set(want)) + 1
 
 
+def test_corpus_keeps_one_of_texts_from_four_fifths_similarity(spark):
+    # Made-up texts of 104 words: 100 runs of five each. Cutting off 18 words leaves 0.82, 25 leaves 0.75.
+    rows = []
+    for i in range(40):
+        long = [f"word{i}x{j}" for j in range(104)]
+        rows += [(3 * i, " ".join(long)), (3 * i + 1, " ".join(long[18:])), (3 * i + 2, f"other{i} " * 3)]
+    rows += [(200, " ".join(f"far{j}" for j in range(104))), (201, " ".join(f"far{j}" for j in range(25, 104)))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {3 * i + 1 for i in range(40)}
+
+
 def test_packed_ids_are_the_tokenizers_own(documents, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     pieces = packing.pack_documents(documents, TOKENIZER, capacity=256).collect()
