@@ -70,19 +70,29 @@ URL_RULES = (
 )
 
 
+#: Fewer pages with the same verdict prove nothing about their addresses.
+LEAST_EXAMPLES = 20
+
+
 def judge_urls(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block every page by its address.
 
-    ``URL_RULES`` decide where one fits. The addresses they decide are the
-    examples from which association rules for all other addresses are mined.
+    ``URL_RULES`` decide where one fits. For all other addresses association
+    rules are mined from the pages whose document is labelled: the number after
+    the first folder of the path is its doc_id. Toxic and poor ones are to be
+    blocked.
     """
     pages = read_table(spark, base, "pages").select("page_id", "url")
     host, path = url_rules.host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path})
     pages = pages.withColumn("fixed", url_rules.fixed_rule(F.col("host"), F.col("path"), URL_RULES))
     items = url_rules.parts(F.col("host"), F.col("path")).alias("items")
-    known = pages.where("fixed is not null").select(items, F.col("fixed.verdict").alias("verdict"))
-    mined = stored(url_rules.mine_rules(known), "url-rules")
+    labels = read_table(spark, base, "labels").where("quality in (0, 1) and toxic in (0, 1)")
+    labels = labels.selectExpr("doc_id", "if(quality = 0 or toxic = 1, 'block', 'allow') verdict")
+    doc_id = F.regexp_extract("path", "^/[^/]*/([0-9]+)", 1).try_cast("bigint")
+    known = stored(pages.select(items, doc_id.alias("doc_id")).join(labels, "doc_id").drop("doc_id"), "known-urls")
+    least_support = max(0.002, min(1.0, LEAST_EXAMPLES / max(known.count(), 1)))
+    mined = stored(url_rules.mine_rules(known, least_support), "url-rules")
     open_urls = pages.where("fixed is null and url is not null").select("url", items).dropDuplicates(["url"])
     judged = url_rules.apply_rules(open_urls, mined)
     verdict = F.coalesce("fixed.verdict", "verdict", F.lit("allow")).alias("verdict")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kinoflow.llm import (
-    license_scan, mixing, near_copies, ngram_model, packing, quality, sharding, toxicity, url_rules, vector_join,
+    jobs, license_scan, mixing, near_copies, ngram_model, packing, quality, sharding, toxicity, url_rules, vector_join,
 )
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -262,6 +262,18 @@ def test_url_rules(spark):
     assert dict(url_rules.apply_rules(asked, mined).collect()) == {"u": "block", "v": "allow", "w": "allow"}
 
 
+def test_addresses_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
+    # Made-up pages: those of one host are labelled toxic, all others are clean.
+    hosts = ["good.example.org", "bad-farm.example.org", "news.example.com"]
+    pages = [(i, f"https://{hosts[i % 3]}/en/{i}.html") for i in range(150)]
+    labels = [(i, 1, int(i % 3 == 1)) for i in range(120)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: (r.rule, r.verdict) for r in jobs.judge_urls(spark, str(tmp_path)).collect()}
+    want = [(None, "allow"), (None, "block"), ("example.com/en/", "block")]
+    assert found == {i: want[i % 3] for i in range(150)}
+
+
 def test_license_notices_are_found_and_compared(spark):
     rows = [
         (1, "Some text.\nReleased under the MIT License.\nMore text."),
