@@ -1,8 +1,8 @@
 """Find licence notices in documents by conditional compression.
 
 A block of text that a licence's notice explains compresses far better with
-that notice as dictionary. The licences are ranked by this reduction, and the
-winner is confirmed by comparing the wording.
+the licence's notices as dictionary. The licences are ranked by this reduction,
+and each is confirmed by its name and by comparing the wording.
 """
 
 from __future__ import annotations
@@ -16,48 +16,81 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-#: Usual notices by SPDX identifier.
+_BY_VERSION = ("{}, version {}", "{} {}", "{} v{}", "{} v. {}", "{} version {} or later")
+
+
+def _versions(names: str, *versions: str) -> tuple[str, ...]:
+    return tuple(form.format(name, v) for name in names.split("|") for v in versions for form in _BY_VERSION)
+
+
+def _creative_commons(mark: str, words: str) -> tuple[str, ...]:
+    return (
+        f"CC {mark} 4.0", f"Creative Commons {words} 4.0 International", f"Creative Commons {words} 4.0",
+        f"Creative Commons {words} International 4.0", f"Creative Commons {words} License 4.0",
+    )
+
+
+#: What each licence is called, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": (*_versions("Apache License|Apache Software License|Apache", "2.0", "2"), "ASL 2.0"),
+    "MIT": ("MIT License", "MIT Licence", "MIT"),
+    "GPL-3.0": (*_versions("GNU General Public License|GNU GPL|GPL", "3", "3.0"), "GPLv3"),
+    "GPL-2.0": (*_versions("GNU General Public License|GNU GPL|GPL", "2", "2.0"), "GPLv2"),
+    "LGPL-3.0": (*_versions("GNU Lesser General Public License|GNU LGPL|LGPL", "3", "3.0"), "LGPLv3"),
+    "LGPL-2.1": (*_versions("GNU Lesser General Public License|GNU LGPL|LGPL", "2.1"), "LGPLv2.1"),
+    "AGPL-3.0": (*_versions("GNU Affero General Public License|GNU AGPL|AGPL", "3", "3.0"), "AGPLv3"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"),
+    "ISC": ("ISC License", "ISC"),
+    "MPL-2.0": _versions("Mozilla Public License|MPL", "2.0"),
+    "EPL-2.0": _versions("Eclipse Public License|EPL", "2.0"),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+}
+_GNU = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General "
+    "Public License as published by the Free Software Foundation{} either version {} of the License"
+)
+#: Longer notices as (words that must stand there unchanged, notice).
 NOTICES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+        "you may not use this file except in compliance",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
     ),
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "permission is hereby granted free of charge",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License",
-    ),
+    "GPL-3.0": ("the gnu general public license", _GNU.format(":", "", ",", "3")),
+    "GPL-2.0": ("the gnu general public license", _GNU.format(";", "", ";", "2")),
+    "LGPL-3.0": ("gnu lesser general public license", _GNU.format(":", "Lesser ", ",", "3")),
+    "LGPL-2.1": ("gnu lesser general public license", _GNU.format(";", "Lesser ", ";", "2.1")),
+    "AGPL-3.0": ("gnu affero general public license", _GNU.format(":", "Affero ", ",", "3")),
     "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
+        "may be used to endorse or promote products",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "ISC": (
+        "permission to use copy modify and or distribute this software",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
 }
+#: How a short notice leads up to the licence's name. ``_`` stands for a name found before.
+OPENING = (
+    r"(?<!not )(?:(?:licen[sc]ed|released|(?:re)?distributed|available|published|provided|shared|issued|offered|used?)"
+    r"(?: \w+){0,2}? under|(?:governed|covered) by|subject to)"
+    r"(?: (?:the|a|an|either|both|of|terms|conditions|and|or|your|choice|_(?: or later)?(?: licen[sc]e)? (?:and|or)))*?"
+)
 #: A block holds lines with one of these words, and up to ``GAP`` lines between two such lines.
 MARKER = r"(?i)licen[sc]e|permission|redistribut|copyright"
 GAP = 3
@@ -69,6 +102,7 @@ FOUND = (
     "added array<string>, notice string"
 )
 _marker = re.compile(MARKER)
+_label = re.compile(r"\blicen[sc]e(?:-identifier)?\s*:")
 _word = re.compile(r"[\w.]*\w")
 
 
@@ -86,39 +120,78 @@ def blocks(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-@cache
-def _compressors() -> list[tuple[str, str, zstandard.ZstdCompressor]]:
-    def primed(notice: str) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
+def _words(text: str) -> str:
+    """The words of a text in lower case, each between two blanks; ``License: X`` reads as licensed under X."""
+    return f" {' '.join(_word.findall(_label.sub(' licensed under ', text.lower())))} "
+
 
-    return [(name, notice, primed(notice)) for name, notices in NOTICES.items() for notice in notices]
+@cache
+def _licenses() -> list[tuple[str, re.Pattern[str], re.Pattern[str], zstandard.ZstdCompressor]]:
+    """For each licence patterns of its names and short notices, and a compressor that knows all its notices."""
+    found = []
+    for license, names in NAMES.items():
+        forms = "|".join(re.escape(_words(name).strip()) for name in sorted(names, key=len, reverse=True))
+        known = "\n".join([*NOTICES.get(license, ()), f"SPDX-License-Identifier: {license}", *(f"Licensed under the terms of the {name}." for name in names)])
+        data = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(level=9, dict_data=data, write_content_size=False)
+        name = rf" (?P<name>{forms})(?= )"
+        found.append((license, re.compile(name), re.compile(rf"(?<= ){OPENING}{name}"), compressor))
+    return found
+
+
+def _long_notice(license: str, words: str) -> tuple[list[str], list[str], int, int] | None:
+    """(missing, added, start, end) where ``words`` hold the licence's longer notice.
+
+    A missing number (a version) or more than a tenth of the words missing or
+    added rules it out.
+    """
+    key, notice = NOTICES.get(license, (None, ""))
+    if key is None or f" {key} " not in words:
+        return None
+    wanted, there = _words(notice).split(), words.split()
+    parts = SequenceMatcher(None, wanted, there, autojunk=False).get_opcodes()
+    missing = [word for kind, a, b, _, _ in parts if kind in ("delete", "replace") for word in wanted[a:b]]
+    added = [w for kind, a, _, c, d in parts if 0 < a < len(wanted) and kind in ("insert", "replace") for w in there[c:d]]
+    if max(len(missing), len(added)) > (1 - LEAST_WORDING) * len(wanted) or any(c.isdigit() for w in missing for c in w):
+        return None
+    same = [part for part in parts if part[0] == "equal"]
+    return missing, added, same[0][3], same[-1][4]
 
 
 @lru_cache(10_000)
-def identify(block: str) -> tuple[str, float, tuple[str, ...], tuple[str, ...]] | None:
-    """(licence, reduction, missing words, added words) of a block, or None.
+def identify(block: str) -> tuple[tuple[str, float, tuple[str, ...], tuple[str, ...]], ...]:
+    """(licence, reduction, missing words, added words) for each licence of a block.
 
     Missing words are those of the notice that the block lacks; added ones
-    stand inside the notice's wording. A missing number (a version) or more
-    than a tenth of the words missing rules a notice out, and the next best
-    reduction is tried.
+    stand inside the notice's wording. The licence's name must be there word
+    for word. After each find the rest of the block is searched again.
     """
     data = block.encode()
     alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(data))
-    ranked = sorted(((len(c.compress(data)), name, notice) for name, notice, c in _compressors()))
-    words = _word.findall(block.lower())
-    for size, name, notice in ranked:
-        wanted = _word.findall(notice.lower())
-        parts = SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
-        missing = [word for kind, a, b, _, _ in parts if kind in ("delete", "replace") for word in wanted[a:b]]
-        inside = [p for p in parts if 0 < p[1] < len(wanted)]
-        added = [word for kind, _, _, a, b in inside if kind in ("insert", "replace") for word in words[a:b]]
-        differ = max(len(missing), len(added)) > (1 - LEAST_WORDING) * len(wanted)
-        if alone - size >= LEAST_REDUCTION * alone * min(1, len(wanted) / len(words)) and not differ:
-            if not any(c.isdigit() for word in missing for c in word):
-                return name, 1 - size / alone, tuple(missing), tuple(added)
-    return None
+    words, found = _words(block), {}
+    ranked = sorted(
+        (len(compressor.compress(data)), license, short)
+        for license, name, short, compressor in _licenses()
+        if name.search(words) or _long_notice(license, words)
+    )
+    again = True
+    while again:
+        again = False
+        for size, license, short in ranked:
+            missing, added = [], []
+            if hit := short.search(words):
+                start, end, n = *hit.span("name"), len(hit["name"].split())
+            elif hit := _long_notice(license, words):
+                missing, added, first, last = hit
+                there = words.split()
+                start, end, n = len(" ".join(["", *there[:first]])) + 1, len(" ".join(["", *there[:last]])), last - first
+            else:
+                continue
+            if alone - size >= LEAST_REDUCTION * alone * min(1, n / len(words.split())):
+                found.setdefault(license, (license, 1 - size / alone, tuple(missing), tuple(added)))
+            words, again = f"{words[:start]}_{words[end:]}", True
+            break
+    return tuple(found.values())
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +199,7 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             for start, end in blocks(text):
-                if found := identify(text[start:end]):
-                    rows.append((key, start, end, *found, text[start:end]))
+                rows += [(key, start, end, *found, text[start:end]) for found in identify(text[start:end])]
         columns = list(zip(*rows, strict=True)) or [()] * 8
         kinds = [pa.int64()] * 3 + [pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
         names = ["doc_id", "start", "end", "license", "reduction", "missing", "added", "notice"]
@@ -135,10 +207,10 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
-    """One row per licence notice in the texts: where it stands and how it differs.
+    """One row per licence noticed in a block of lines: where it stands and how it differs.
 
     ``start`` and ``end`` count characters of the text; ``notice`` is the text
-    between them. Texts that are null or hold no notice give no row; repeated
+    between them. Licences within a few lines of each other share a block. Texts that are null or hold no notice give no row; repeated
     rows give repeated results. Columns beside doc_id and text are ignored.
     """
     marked = documents.select("doc_id", "text").where(f"text rlike r'{MARKER}'")

@@ -286,6 +286,19 @@ def test_license_notices_are_found_and_compared(spark):
     assert rows[0][1][found[0].start : found[0].end] == found[0].notice
 
 
+def test_license_names_decide_and_neighbours_are_all_found():
+    wanted = {
+        "Distributed under the terms of the MIT License": ["MIT"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Code is licensed under the MIT License.\n\nTexts are licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0", "MIT"],
+        "Released under the BSD 2-Clause License. GPL version 3 is longer.": ["BSD-2-Clause"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "Copyright notices are published by MIT and not licensed under the MIT License.": [],
+    }
+    assert {text: sorted(found[0] for found in license_scan.identify(text)) for text in wanted} == wanted
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
