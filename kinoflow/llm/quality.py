@@ -108,8 +108,20 @@ def _shares(counts: Column) -> Column:
     return F.transform(counts, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
 
 
-def _middle(shares: str, bins: int) -> Column:
-    return F.array(*(F.median(F.get(shares, F.lit(i))) for i in range(bins)))
+def share_counts(rows: DataFrame) -> DataFrame:
+    """(of, place, share, n): rows of (of, shares) counted by share, to four decimals.
+
+    However many rows there are, a place has at most 10,001 different shares.
+    """
+    shares = rows.select("of", F.posexplode("shares").alias("place", "share"))
+    return shares.groupBy("of", "place", F.round("share", 4).alias("share")).agg(F.count("*").alias("n"))
+
+
+def usual_shares(rows: DataFrame) -> DataFrame:
+    """(of, usual): the median of each place in ``shares``, to four decimals."""
+    middle = share_counts(rows).groupBy("of", "place").agg(F.percentile("share", F.lit(0.5), F.col("n")).alias("share"))
+    places = F.sort_array(F.collect_list(F.struct("place", "share")))
+    return middle.groupBy("of").agg(places["share"].alias("usual"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -133,13 +145,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     words = F.array("uncommon", *COMMON_WORDS)
     rows = counts.withColumns({"characters": _shares(characters), "common_words": _shares(words)})
     long = F.col("n_words") >= LEAST_WORDS
-    usual = rows.where(long).groupBy(F.col("lang").alias("of")).agg(
-        _middle("characters", 5).alias("usual_characters"), _middle("common_words", 5).alias("usual_words")
-    )
+    usual = usual_shares(rows.where(long).select(F.col("lang").alias("of"), F.concat("characters", "common_words").alias("shares")))
     rows = rows.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left")
     rows = rows.withColumns({
-        "char_distance": F.when(long, _distance(F.col("characters"), F.col("usual_characters"))),
-        "word_distance": F.when(long, _distance(F.col("common_words"), F.col("usual_words"))),
+        "char_distance": F.when(long, _distance(F.col("characters"), F.slice("usual", 1, 5))),
+        "word_distance": F.when(long, _distance(F.col("common_words"), F.slice("usual", 6, 5))),
         "base_failed": ~long | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
     near = F.col("char_distance") + F.col("word_distance") <= MOST_DISTANCE

@@ -223,6 +223,17 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert 30 not in kept and len(kept) > 0
 
 
+def test_usual_shares_come_from_a_bounded_number_of_counts(spark):
+    draw = random.Random(8)
+    rows = [("ab"[i % 2] if i % 5 else None, [draw.random() ** 2, draw.random() / 100]) for i in range(60_000)]
+    frame = spark.createDataFrame(rows, "of string, shares array<double>")
+    assert quality.share_counts(frame).count() <= 3 * (10_001 + 101)
+    usual = {r.of: r.usual for r in quality.usual_shares(frame).collect()}
+    assert set(usual) == {"a", "b", None}
+    for of, found in usual.items():
+        assert np.allclose(found, np.median([s for o, s in rows if o == of], axis=0), atol=1e-4)
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up insults in made-up text, only for this test.
     draw = random.Random(4)
