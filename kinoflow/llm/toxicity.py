@@ -35,9 +35,12 @@ _SIGN = "[" + re.escape("".join(SIGNS)) + "]"
 _ONE = f"(?:[a-z]|{_SIGN})"
 _DISGUISED = re.compile(
     rf"(?<!{_ONE}){_ONE}([ ._-]){_ONE}(?:\1{_ONE}){{2,}}(?!{_ONE})"  # spaced out
-    rf"|(?<![a-z])[a-z]*(?:{_SIGN}+[a-z]+)+"  # signs before letters
+    rf"|(?<![a-z])[a-z]*(?:{_SIGN}+[a-z]+)+{_SIGN}*"  # signs before letters
+    rf"|(?<![a-z])[a-z]+{_SIGN}+"  # signs after letters only
     r"|(?<![a-z])[a-z]*?([a-z])\2\2[a-z]*"  # letters three times or more
 )
+#: Log probability that a sign at the edge of a word is no letter of it.
+_NO_LETTER = math.log(1 / 27)
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = np.zeros(256, np.int64)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
@@ -76,18 +79,23 @@ def character_model(texts: DataFrame, words: Iterable[str] = ()) -> np.ndarray:
 
 
 def decode(disguised: str, model: np.ndarray) -> str:
-    """The most likely plain word behind a disguised one (Viterbi search)."""
+    """The most likely plain word behind a disguised one (Viterbi search).
+
+    Signs at either edge can also be punctuation and stand for nothing.
+    """
     signs = re.sub(r"[ ._-]", "", disguised)
     columns = []
     for run in re.finditer(r"(.)\1*", signs):
         letters = SIGNS.get(run[1], run[1])
         columns.append([x * n for x in letters for n in ((1, 2) if len(run[0]) > 2 else (len(run[0]),))])
+        if run[1] in SIGNS and (run.start() == 0 or run.end() == len(signs)):
+            columns[-1].append("")
     paths = {(0, 0): (0.0, "")}  # the last two letters, their best path
     for options in [*columns, [" "]]:
         ahead: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for option in options:
-                now, x, y = score, a, b
+                now, x, y = score if option else score + _NO_LETTER, a, b
                 for letter in option:
                     z = int(_LETTERS[ord(letter)]) if letter < "\x7f" else 0
                     now, x, y = now + model[x, y, z], y, z
@@ -103,7 +111,7 @@ def may_be_disguised(text: bytes) -> bool:
     if len(code) < 3:
         return False
     kind = _KINDS[code]
-    if ((kind[:-1] == 2) & (kind[1:] == 1)).any():
+    if (kind[:-1] + kind[1:] == 3).any():
         return True
     letter = _LETTERS[code]
     same = (letter[1:] == letter[:-1]) & (letter[1:] > 0)
@@ -170,9 +178,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
             scores = []
             for text in batch["text"]:
                 plain = (text.as_py() or "").lower()
-                if text.is_valid and may_be_disguised(text.as_buffer()):
-                    plain = restore(plain)
                 found = telling.intersection(_WORD.findall(plain))
+                if text.is_valid and may_be_disguised(text.as_buffer()):
+                    found |= telling.intersection(_WORD.findall(restore(plain)))
                 logit = prior + sum(weights[word] for word in sorted(found))
                 scores.append(1 / (1 + math.exp(-max(-50.0, min(50.0, logit)))))
             yield pa.record_batch([batch["row"], pa.array(scores, pa.float64())], ["row", "score"])

@@ -252,6 +252,20 @@ def test_disguised_words_are_restored(spark):
     assert min(score[i] for i in range(3)) > 0.5 > max(score[i] for i in range(3, 6))
 
 
+def test_signs_around_insults_hide_nothing(spark):
+    # Made-up insults in made-up text, only for this test.
+    draw = random.Random(6)
+    plain = ["".join(draw.choices("aeinrstlm", k=5)) for _ in range(200)]
+    rows = [(i, " ".join([*draw.choices(plain, k=19), "idiot" if i % 5 == 0 else "stone"]), int(i % 5 == 0)) for i in range(300)]
+    rows = [(i, " ".join(draw.sample(text.split(), 20)), toxic) for i, text, toxic in rows]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = ["(idiot)", "an *idiot* here", "#idiot", "1d107", "idi07", "*1d10t*", "idiot!", "(stone)", "st0ne!", "stone 107"]
+    frame = spark.createDataFrame([(1000 + i, text) for i, text in enumerate(asked)], "doc_id long, text string")
+    scored = toxicity.score_toxicity(labelled.select("doc_id", "text").union(frame), labelled)
+    found = {asked[r.row.doc_id - 1000] for r in scored.where("row.doc_id >= 1000 and score > 0.5").collect()}
+    assert found == set(asked[:7])
+
+
 def test_url_rules(spark):
     rules = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"))
     urls = {
