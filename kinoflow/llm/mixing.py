@@ -44,6 +44,11 @@ def target_sizes(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return rows.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def _relative_size() -> Column:
+    """Size of a document by its source's mean; 0 in a source without words."""
+    return F.coalesce(F.try_divide(F.col("size") * F.col("documents"), "source_size"), F.lit(0.0))
+
+
 def _rate(tilt: Column, x: Column) -> Column:
     """Copies of a document: 1 without tilt, never above ``MOST_COPIES``."""
     return MOST_COPIES / (1 + (MOST_COPIES - 1) * F.exp(-tilt * x))
@@ -60,7 +65,7 @@ def balance_sources(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-
     """
     start = {"tilt": 0.0, "low": -500.0, "high": 500.0}
     state = stored(targets.withColumns({k: F.lit(v) for k, v in start.items()}), "tilts")
-    x = F.col("size") * F.col("documents") / F.col("source_size")
+    x = _relative_size()
     rate, words = _rate(F.col("tilt"), x), F.col("n") * F.col("size")
     for _ in range(60):
         rows = sizes.withColumnRenamed("source", "of").join(state, F.col("of").eqNullSafe(F.col("source")))
@@ -117,7 +122,7 @@ def mix_sources(documents: DataFrame, source: str = "source", size: str = "size"
     tilts = balance_sources(sizes, targets.drop("s"))
     rows = rows.join(tilts, F.col("of").eqNullSafe(F.col("source")))
     full = F.col("target") >= MOST_COPIES * F.col("source_size") * (1 - 1e-9)
-    x = F.col("size") * F.col("documents") / F.col("source_size")
+    x = _relative_size()
     rows = rows.withColumn("rate", F.when(full, F.lit(float(MOST_COPIES))).otherwise(F.coalesce(_rate(F.col("tilt"), x), F.lit(1.0))))
     part = F.pmod("draw", F.ceil(F.col("documents") / ROUNDED_TOGETHER))
     rows = rows.select("source", part.alias("part"), "row", "size", "draw", "rate", "source_size", "target")

@@ -147,6 +147,15 @@ def test_mixing_meets_targets(spark):
     assert math.isclose(sum(target.values()), total)
 
 
+def test_mixing_takes_texts_of_a_source_without_words_once(spark):
+    rows = [(i, "full", 10 + i) for i in range(20)] + [(i, "blank", 0) for i in range(20, 25)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    assert len(mixed) == len(rows)
+    assert {(r.copies, r.target) for r in mixed if r.row.source == "blank"} == {(1, 0.0)}
+    only = spark.createDataFrame(rows[20:], "doc_id long, source string, size long")
+    assert [r.copies for r in mixing.mix_sources(only).collect()] == [1] * 5
+
+
 def test_language_model_matches_plain_kneser_ney(spark):
     training = ["a b a c", "a b b", "c a b d", "b a e a b", None, "f g", "f g h"]
     tokens = [[*words(t), "</s>"] for t in training]
