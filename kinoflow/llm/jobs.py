@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoflow.llm import license_scan, mixing, near_copies, ngram_model, packing, quality, sharding, toxicity, url_rules, vector_join
+from kinoflow.llm import (
+    alignment, divergence, languages, license_scan, mixing, near_copies, ngram_model, packing, quality, sharding, toxicity,
+    url_rules, vector_join,
+)
 from kinoflow.llm.storage import stored
 from kinoflow.sources import read_table
 
@@ -133,3 +136,22 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Every licence notice in the documents."""
     return license_scan.find_licenses(read_table(spark, base, "documents"))
 
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use."""
+    return divergence.audit_sources(read_table(spark, base, "documents"))
+
+
+def token_alignment(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_documents(read_table(spark, base, "documents"), *files)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is held out of the training."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = languages.identify_languages(documents.select("doc_id", "text"), documents.where(~held_out))
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
