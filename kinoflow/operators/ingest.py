@@ -25,6 +25,9 @@ from kinoflow.functions.text import strip_unicode
 # Placeholder synopses that mean "no synopsis" (compared case-insensitively).
 SYNOPSIS_PLACEHOLDERS = ["none", "n/a", "null"]
 
+# Releases are announced up to five years ahead; later years are typing errors.
+LATEST_YEAR = 2031
+
 NORMALIZED_COLUMNS = [
     "item_id", "title", "title_english", "genres", "score", "members", "popularity", "rank",
     "aired_from", "aired_to", "status", "episodes", "duration", "rating", "studios", "year",
@@ -126,7 +129,7 @@ def land_raw(records: DataFrame, run_starts: DataFrame) -> DataFrame:
         F.when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(mal, "$", "bigint"))
         .when((k == "STRING") & s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
     )
-    return records.join(F.broadcast(run_starts), "run_id", "left").select(
+    return records.join(run_starts, "run_id", "left").select(
         "run_id", "feed", "page", "pos",
         item_id.alias("item_id"),
         record_json(F.col("rec")).alias("raw_json"),
@@ -299,19 +302,17 @@ def normalize_records(records: DataFrame) -> DataFrame:
     return normalize_classified(classify_records(records), keep)
 
 
-def filter_valid(clean: DataFrame, run_starts: DataFrame) -> DataFrame:
-    """Rows with an id and a title, score in [0, 10], year in [1900, year(as_of) + 5]
+def filter_valid(clean: DataFrame, top_year: int = LATEST_YEAR) -> DataFrame:
+    """Rows with an id and a title, score in [0, 10], year in [1900, ``top_year``]
     and episodes of at least 0; NULL passes the three range tests, NaN fails."""
     c = F.col
-    top_year = F.year("as_of") + 5
-    ok = (
+    return clean.where(
         c("item_id").isNotNull() & (c("item_id") != 0)
         & c("title").isNotNull() & (c("title") != "")
         & (c("score").isNull() | (~F.isnan("score") & c("score").between(0, 10)))
-        & (c("year").isNull() | c("year").between(F.lit(1900), top_year))
+        & (c("year").isNull() | c("year").between(1900, top_year))
         & (c("episodes").isNull() | (c("episodes") >= 0))
     )
-    return clean.join(F.broadcast(run_starts), "run_id", "left").where(ok).drop("as_of")
 
 
 def project_items(records: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ table rather than from the raw pages.
 
 from __future__ import annotations
 
-import logging
 import zlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoflow.operators import catalog as cat
@@ -20,8 +19,6 @@ from kinoflow.operators import ingest, quality, runs
 from kinoflow.plans import sinks
 from kinoflow.sources import read_table
 
-log = logging.getLogger(__name__)
-
 SEASON_RANK_VIEW = "top_anime_by_season"
 
 
@@ -97,7 +94,7 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count("*").alias("extracted"), F.count_if(F.col("reason").isNull()).alias("transformed")
     )
     clean = ingest.normalize_classified(classified, ["run_id", "feed", "page", "pos", "fetched_at"])
-    valid = ingest.filter_valid(clean, starts)
+    valid = ingest.filter_valid(clean)
     valid_n = valid.groupBy("run_id").agg(F.count("*").alias("valid"))
     gate = quality.quality_gate(quality.summarize_suite(suite_for_runs(valid, starts), "run_id"))
     log_rows = runs.fold_run_log(read_table(spark, base, "run_events"))
@@ -129,11 +126,6 @@ def _stamped(valid: DataFrame) -> DataFrame:
     return valid.withColumn("processed_at", F.col("as_of"))
 
 
-def latest_run_batch(valid: DataFrame, starts: DataFrame) -> DataFrame:
-    latest = starts.orderBy(F.col("as_of").desc(), F.col("run_id").desc()).limit(1)
-    return valid.join(F.broadcast(latest.select("run_id")), "run_id", "left_semi")
-
-
 def batch_winners(batch: DataFrame) -> DataFrame:
     """Per item the last row of the batch in fetch order (stamped rows)."""
     return ingest.last_per_key(
@@ -143,40 +135,32 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     ).select(*cat.CATALOG_COLUMNS)
 
 
-def merge_into_catalog(catalog: DataFrame, batch: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def merge_into_catalog(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` (already stamped) into ``catalog`` by item id.
 
     Per item the last row in fetch order wins and replaces every column, NULLs
     included. The merge is an anti-join plus a union: no row of the catalog is
     rewritten unless its key is in the batch.
     """
-    winners = winners if winners is not None else batch_winners(batch)
+    winners = batch_winners(batch)
     kept = catalog.select(*cat.CATALOG_COLUMNS).join(winners.select("item_id"), "item_id", "left_anti")
     return kept.unionByName(winners)
 
 
 def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Merge the latest run's valid batch into the current catalog; the merged
-    snapshot goes to a new folder, never over the one read."""
+    snapshot goes to a new folder, never over the one read. The batch's rows and
+    distinct items are kept by run in the ``upsert_metrics`` table."""
     from kinoflow.plans.ingest_jobs import valid_rows
 
-    pages = read_table(spark, base, "feed_pages")
-    starts = ingest.run_start_times(pages)
-    valid = valid_rows(spark, base).join(F.broadcast(starts), "run_id")
-    # Input rows and distinct keys are observed while the snapshot is written:
-    # each winner is one distinct key, so no extra pass over the batch is needed.
-    rows_seen, keys_seen = Observation("upsert_input"), Observation("upsert_keys")
-    batch = _stamped(latest_run_batch(valid, starts)).observe(rows_seen, F.count(F.lit(1)).alias("rows"))
-    winners = batch_winners(batch).observe(keys_seen, F.count(F.lit(1)).alias("keys"))
-    merged = merge_into_catalog(read_table(spark, base, "catalog_current"), batch, winners)
-    path = sinks.new_snapshot_dir(spark, "catalog_snapshot")
-    sinks.write_table(merged, path)
-    try:
-        log.info("upsert batch: %s input rows, %s distinct keys", rows_seen.get["rows"], keys_seen.get["keys"])
-    except Exception:
-        # An empty batch is pruned from the plan and never reports its metrics.
-        log.info("upsert batch: empty")
-    out = sinks.read_back(spark, path)
+    starts = ingest.run_start_times(read_table(spark, base, "feed_pages"))
+    run = starts.orderBy(F.col("as_of").desc(), F.col("run_id").desc()).limit(1)
+    batch = sinks.written_once(_stamped(valid_rows(spark, base).join(run, "run_id")), "latest_batch")
+    metrics = batch.groupBy("run_id").agg(F.count("*").alias("input_rows"), F.countDistinct("item_id").alias("distinct_items"))
+    metrics = run.select("run_id").join(metrics, "run_id", "left").fillna(0)
+    sinks.replace_runs(metrics, sinks.output_dir(spark, base, "upsert_metrics"), run)
+    merged = merge_into_catalog(read_table(spark, base, "catalog_current"), batch)
+    out = sinks.written_once(merged, "catalog_snapshot")
     return out.select("item_id", "title", "score", "members", "genres", "season", "year", "synopsis",
                       "processed_at", "run_id")
 
@@ -188,7 +172,7 @@ def append_history(spark: SparkSession, base: str) -> DataFrame:
 
     pages = read_table(spark, base, "feed_pages")
     starts = ingest.run_start_times(pages)
-    valid = _stamped(valid_rows(spark, base).join(F.broadcast(starts), "run_id"))
+    valid = _stamped(valid_rows(spark, base).join(starts, "run_id"))
     path = sinks.output_dir(spark, base, "history_of_all_runs")
     appended = sinks.replace_runs(valid.select(*cat.CATALOG_COLUMNS), path, starts)
     history = read_table(spark, base, "catalog_history").select(*cat.CATALOG_COLUMNS)
@@ -235,7 +219,7 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     )
     sinks.replace_runs(rejects, out("quarantine"), starts)
     clean = ingest.normalize_classified(classified, ["run_id", "feed", "page", "pos", "fetched_at"])
-    valid = ingest.filter_valid(clean, starts).join(F.broadcast(starts), "run_id")
+    valid = ingest.filter_valid(clean).join(starts, "run_id")
     valid = sinks.replace_runs(_stamped(valid), out("valid_batches"), starts)
 
     # 3. Quality results and summaries per run.
@@ -245,7 +229,7 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     loads = sinks.replace_runs(gate, out("quality_summary"), starts).where("load").select("run_id")
 
     # 4. Upsert the loaded runs; 5. snapshot, history, run log.
-    loaded = valid.join(F.broadcast(loads), "run_id", "left_semi")
+    loaded = valid.join(loads, "run_id", "left_semi")
     merged = merge_into_catalog(read_table(spark, base, "catalog_current"), loaded)
     snapshot = sinks.new_snapshot_dir(spark, "catalog_snapshot")
     sinks.write_table(merged.select(*cat.CATALOG_COLUMNS), snapshot)

@@ -75,9 +75,7 @@ def normalize_records(spark: SparkSession, base: str) -> DataFrame:
 
 def valid_rows(spark: SparkSession, base: str, table: str = "feed_pages") -> DataFrame:
     """Normalized rows that pass the range rules, with ``fetched_at`` kept for ordering."""
-    pages = read_table(spark, base, table)
-    clean = ingest.normalize_records(ingest.scan_pages(pages))
-    return ingest.filter_valid(clean, ingest.run_start_times(pages))
+    return ingest.filter_valid(ingest.normalize_records(ingest.scan_pages(read_table(spark, base, table))))
 
 
 def filter_valid(spark: SparkSession, base: str) -> DataFrame:

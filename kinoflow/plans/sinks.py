@@ -32,6 +32,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that several later steps,
+    and a lost executor, read the files instead of computing it again."""
+    path = new_snapshot_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read an output back; with ``schema`` an empty output reads as no rows."""
     reader = spark.read.format(fmt)
