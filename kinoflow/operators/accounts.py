@@ -138,25 +138,101 @@ def _components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` kept in the checkpoint folder, so that the next round starts from files."""
+    return df.checkpoint()
+
+
+def _holders(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Open requests with what they meet now: their own account and who holds the values they ask for."""
+    own = accounts.select("user_id", F.col("username").alias("own_name"), F.col("email").alias("own_mail"))
+    names = accounts.where("username is not null").groupBy("username").agg(F.min("user_id").alias("name_of"))
+    mails = accounts.where("email is not null").groupBy("email").agg(F.min("user_id").alias("mail_of"))
+    return requests.join(own, "user_id", "left").join(names, "username", "left").join(mails, "email", "left")
+
+
+def settle_round(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle all requests that no earlier open one can influence; return the open ones and the accounts.
+
+    ``requests`` hold ``user_id`` (the new account's for a registration) and
+    ``kind``. A request depends on its account, on the values it asks for, and
+    on those it gives up. The earliest open request is found for each of these
+    by a minimum, which combines before the shuffle, so a value that very many
+    ask for spreads over all tasks. Such requests need not wait for each other
+    either: a value stays taken until its holder's next request.
+    """
+    met = _written(_holders(accounts, requests))
+    is_update = F.col("kind") == "update"
+
+    def keyed(prefix: str, value: str) -> Column:
+        return F.concat(F.lit(prefix), F.col(value).cast("string"))
+
+    touched = F.array_distinct(F.array_compact(F.array(
+        keyed("u:", "user_id"), keyed("n:", "username"), keyed("e:", "email"),
+        F.when(F.col("username").isNotNull(), keyed("n:", "own_name")), F.when(F.col("email").isNotNull(), keyed("e:", "own_mail")),
+    )))
+    keys = met.select("request_id", F.explode(touched).alias("key"))
+    first = keys.groupBy("key").agg(F.min("request_id").alias("first"))
+    waiting = keys.join(first, "key").groupBy("request_id").agg(F.max(F.col("first") < F.col("request_id")).alias("waits"))
+    turn = met.where(is_update).groupBy("user_id").agg(F.min("request_id").alias("turn"))
+
+    def taken(holder: str) -> tuple[DataFrame, Column]:
+        """Whether another account holds the value when this request has its turn."""
+        return turn.select(F.col("user_id").alias(holder), F.col("turn").alias(f"{holder}_turn")), (
+            F.col(holder).isNotNull() & (F.col(holder) != F.col("user_id"))
+            & (~F.col("waits") | F.col(f"{holder}_turn").isNull() | (F.col(f"{holder}_turn") >= F.col("request_id")))
+        )
+
+    (names, name_taken), (mails, mail_taken) = taken("name_of"), taken("mail_of")
+    judged = met.join(waiting, "request_id", "left").fillna(False, ["waits"]).join(names, "name_of", "left").join(mails, "mail_of", "left")
+    unknown = is_update & (F.col("user_id").isNull() | (F.col("own_name").isNull() & F.col("own_mail").isNull() & ~F.col("waits")))
+    fate = F.when(name_taken | mail_taken | unknown, "refused").when(~F.col("waits"), "applied").otherwise("open")
+    judged = _written(judged.select(*requests.columns, fate.alias("fate")))
+    applied = judged.where("fate = 'applied'")
+    changes = applied.where(is_update).select("user_id", F.struct("username", "email", "ts").alias("change"))
+    changed = accounts.join(changes, "user_id", "left").select(
+        "user_id", F.coalesce("change.username", "username").alias("username"), F.coalesce("change.email", "email").alias("email"),
+        "created_at", F.coalesce("change.ts", "updated_at").alias("updated_at"),
+    )
+    added = applied.where(~is_update).select("user_id", "username", "email", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    return judged.where("fate = 'open'").select(*requests.columns), _written(changed.unionByName(added))
+
+
+#: Rounds before chains of requests, each of which waits for the one before, are replayed by group.
+ROUNDS = 6
+
+
 def replay_requests(requests: DataFrame, accounts: DataFrame, kinds: tuple[str, ...] = ("register", "update"),
-                    validity: DataFrame | None = None) -> DataFrame:
+                    validity: DataFrame | None = None, rounds: int = ROUNDS) -> DataFrame:
     """Apply registrations and updates in request order with uniqueness checks.
 
-    Requests interact only through the user ids, usernames and emails they
-    touch. Those values link requests (and the accounts holding the values)
-    into connected components, found with a few rounds of label propagation;
-    each component is replayed in order by ``applyInPandas``. Accounts no
-    request touches pass through unchanged.
+    Most requests have nothing to do with each other. Every round settles all
+    whose turn it is (``settle_round``). What is left after ``rounds`` are
+    chains in which each request waits for the one before; they are replayed
+    in order, connected group by connected group.
     """
     reqs = requests.where(F.col("kind").isin(*kinds))
     if validity is not None:
-        reqs = reqs.join(validity.select("request_id", "valid"), "request_id", "left")
-    else:
-        reqs = reqs.withColumn("valid", F.lit(True))
+        reqs = reqs.join(validity.where("not valid").select("request_id"), "request_id", "left_anti")
     base_id = accounts.agg(F.max("user_id")).first()[0] or 0
-    reqs = reqs.withColumn(
-        "new_user_id", F.when(F.col("kind") == "register", F.lit(base_id) + F.col("request_id"))
-    )
+    new_id = F.when(F.col("kind") == "register", F.lit(base_id) + F.col("request_id")).otherwise(F.col("user_id"))
+    open_requests = _written(reqs.select("request_id", "ts", "kind", new_id.alias("user_id"), "username", "email"))
+    current = accounts.select("user_id", "username", "email", "created_at", "updated_at")
+    for _ in range(rounds):
+        if open_requests.isEmpty():
+            return current
+        open_requests, current = settle_round(open_requests, current)
+    return current if open_requests.isEmpty() else replay_groups(open_requests, current)
+
+
+def replay_groups(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Replay requests in order within each group that shares user ids, usernames or emails.
+
+    Those values link requests, and the accounts holding them, into connected
+    components, found by label propagation; ``applyInPandas`` replays each.
+    Accounts no request touches pass through unchanged.
+    """
+    reqs = requests.withColumns({"valid": F.lit(True), "new_user_id": F.when(F.col("kind") == "register", F.col("user_id"))})
     acc = accounts.select("user_id", "username", "email", "created_at", "updated_at")
     # Keys a request touches; an update also frees the values its account holds.
     req_keys = reqs.select(
