@@ -304,3 +304,27 @@ def load_changes(batches: DataFrame, columns: list[str]) -> DataFrame:
         changed.alias("changed_columns"),
     )
     return rows.where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+
+
+RANKING_COLUMNS = ["item_id", "year", "season", "score", "members", "season_rank"]
+
+
+def rerank_seasons(ranking: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a load changes in a season ranking.
+
+    ``load`` replaces the items it holds in full. Returns the (year, season)
+    pairs that these items enter or leave, the new ranking of only these, and
+    the moves: items whose place differs, with the old and the new place.
+    """
+    seasons = rankable(load).select("year", "season").unionByName(
+        ranking.join(load.select("item_id"), "item_id", "left_semi").select("year", "season")
+    ).distinct()
+    before = ranking.join(seasons, ["year", "season"], "left_semi")
+    rows = before.join(load.select("item_id"), "item_id", "left_anti").drop("season_rank")
+    after = season_rank(rows.unionByName(load.select(*rows.columns))).select(*RANKING_COLUMNS)
+    place = ["year", "season", "season_rank"]
+    old = before.select("item_id", F.col("year").alias("prev_year"), F.col("season").alias("prev_season"), F.col("season_rank").alias("prev_rank"))
+    moves = old.join(after.select("item_id", *place), "item_id", "full").where(
+        ~F.struct("prev_year", "prev_season", "prev_rank").eqNullSafe(F.struct(*place))
+    )
+    return seasons, after, moves.select("item_id", "prev_year", "prev_season", "prev_rank", *place)
