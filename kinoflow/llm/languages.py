@@ -122,9 +122,10 @@ def learn_languages(labelled: DataFrame, rows: int = LEARNED_ROWS) -> LanguageMo
     out, and copies of a text count once.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    # One row per language code, however many documents there are.
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) * F.col("documents")
-    drawn = labelled.join(sizes, "lang").where(draw < rows * 1_000_000).select("lang", "text").distinct()
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(draw < rows * 1_000_000).select("lang", "text").distinct()
     learned = stored(drawn.mapInArrow(_add_runs, "lang string, runs array<double>"), "letter-runs")
     langs = sorted(row["lang"] for row in learned.select("lang").distinct().collect())
     family_of = {lang: family for family, codes in FAMILIES.items() for lang in codes.split()}
