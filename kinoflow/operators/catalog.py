@@ -328,3 +328,23 @@ def rerank_seasons(ranking: DataFrame, load: DataFrame) -> tuple[DataFrame, Data
         ~F.struct("prev_year", "prev_season", "prev_rank").eqNullSafe(F.struct(*place))
     )
     return seasons, after, moves.select("item_id", "prev_year", "prev_season", "prev_rank", *place)
+
+
+def count_imports(catalog: DataFrame, batches: DataFrame, columns: list[str]) -> DataFrame:
+    """(run_id, added, changed, unchanged): what importing the runs one after another does to the catalog.
+
+    ``batches`` holds one row per (run_id, item_id) and the run's start as
+    ``as_of``. An item is compared with what the run before it left, or with
+    the catalog; so all runs are judged in one pass.
+    """
+    state = F.struct(*columns).alias("now")
+    stored = catalog.select("item_id", F.lit(None).cast("timestamp").alias("as_of"), F.lit(None).cast("string").alias("run_id"), state)
+    order = Window.partitionBy("item_id").orderBy("as_of", "run_id")
+    rows = stored.unionByName(batches.select("item_id", "as_of", "run_id", state)).withColumns({
+        "before": F.lag("now").over(order), "known": F.row_number().over(order) > 1,
+    })
+    same = F.col("now").eqNullSafe(F.col("before"))
+    return rows.where("run_id is not null").groupBy("run_id").agg(
+        F.count_if(~F.col("known")).alias("added"), F.count_if(F.col("known") & ~same).alias("changed"),
+        F.count_if(F.col("known") & same).alias("unchanged"),
+    )

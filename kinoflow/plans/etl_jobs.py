@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoflow.operators import catalog as cat
@@ -238,6 +238,31 @@ def catalog_etl_run(spark: SparkSession, base: str, threshold: float = 80.0) ->
     return sinks.read_back(spark, snapshot).select(*cat.CATALOG_COLUMNS)
 
 
+def import_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """What every crawl adds to the catalog, changes in it and leaves alone.
+
+    The metrics are kept in a table with one row per run; importing a run again
+    replaces its row.
+    """
+    from kinoflow.plans.ingest_jobs import valid_rows
+
+    starts = ingest.run_start_times(read_table(spark, base, "crawl_pages"))
+    valid = sinks.written_once(valid_rows(spark, base, "crawl_pages"), "valid_crawls")
+    gate = quality.quality_gate(quality.summarize_suite(suite_for_runs(valid, starts), "run_id")).select("run_id", "load")
+    sizes = valid.groupBy("run_id").agg(F.count("*").alias("batch_rows"), F.countDistinct("item_id").alias("batch_items"))
+    runs = starts.join(gate, "run_id", "left").join(sizes, "run_id", "left").fillna(0, ["batch_rows", "batch_items"])
+    runs = sinks.written_once(runs.withColumn("loaded", F.coalesce("load", F.lit(False)) & (F.col("batch_rows") > 0)), "crawl_runs")
+    last = ingest.last_per_key(valid, ["run_id", "item_id"], ["fetched_at", "feed", "page", "pos"])
+    catalog = read_table(spark, base, "catalog_current")
+    counts = cat.count_imports(catalog, last.join(runs.where("loaded").select("run_id", "as_of"), "run_id"), ingest.NORMALIZED_COLUMNS)
+    counts = runs.join(counts, "run_id", "left").fillna(0, ["added", "changed", "unchanged"])
+    so_far = F.sum("added").over(Window.orderBy("as_of", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = counts.crossJoin(catalog.agg(F.count("*").alias("items"))).select(
+        "run_id", "batch_rows", "batch_items", "loaded", "added", "changed", "unchanged", (F.col("items") + so_far).alias("catalog_items")
+    )
+    return sinks.replace_runs(counts, sinks.output_dir(spark, base, "import_metrics"), starts)
+
+
 def _publish(spark: SparkSession, base: str, database: str) -> None:
     """Create the database, the filled history table and the season-rank view where absent.
 

@@ -1,7 +1,7 @@
 """A published season ranking that follows the warehouse load by load.
 
-Below the job's folder, ``ranking`` holds the ranked items by year and season,
-``moves`` the log of changed places, and ``loads`` which loads are applied. A
+Below the job's folder, ``ranking`` holds the ranked items, sorted by year and
+season, ``moves`` the log of changed places, and ``loads`` which loads are applied. A
 load writes new files only for the seasons it changes. Readers take the newest
 files of each season.
 """
@@ -25,7 +25,7 @@ def current_ranking(spark: SparkSession, folder: str) -> DataFrame:
     done = read_batches(spark, f"{folder}/loads", "run_id string").select("batch_id")
     seasons = read_batches(spark, f"{folder}/seasons", "year bigint, season string").join(done, "batch_id", "left_semi")
     newest = seasons.groupBy("year", "season").agg(F.max("batch_id").alias("batch_id"))
-    rows = read_batches(spark, f"{folder}/ranking", _RANKING).withColumn("year", F.col("year").cast("bigint"))
+    rows = read_batches(spark, f"{folder}/ranking", _RANKING)
     return rows.join(newest, ["year", "season", "batch_id"], "left_semi").select(*cat.RANKING_COLUMNS)
 
 
@@ -38,12 +38,14 @@ def apply_load(load: DataFrame, run_id: str, folder: str) -> None:
         return
     version = 0 if last is None else last + 1
     load = load.select("item_id", "year", "season", "score", "members").persist()
-    seasons, ranking, moves = cat.rerank_seasons(current_ranking(spark, folder), load)
+    current = current_ranking(spark, folder).persist()
+    seasons, ranking, moves = cat.rerank_seasons(current, load)
     write_batch(seasons, f"{folder}/seasons", version)
-    write_batch(ranking.repartition("year", "season"), f"{folder}/ranking", version, "year", "season")
+    write_batch(ranking.sortWithinPartitions("year", "season", "season_rank"), f"{folder}/ranking", version)
     write_batch(moves.withColumn("run_id", F.lit(run_id)), f"{folder}/moves", version)
     write_batch(spark.range(1).select(F.lit(run_id).alias("run_id")), f"{folder}/loads", version)
     load.unpersist()
+    current.unpersist()
 
 
 def season_rank_upkeep(spark: SparkSession, base: str) -> DataFrame:

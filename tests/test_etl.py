@@ -51,7 +51,8 @@ def base(spark, tmp_path_factory):
         page("warn", 11, 1, [record(1, "One again", score=None), record(1, "One last", score=6)]),
         page("fail", 12, 1, junk),
     ]
-    spark.createDataFrame(pages, PAGE).write.parquet(f"{folder}/feed_pages.parquet")
+    for table in ("feed_pages", "crawl_pages"):
+        spark.createDataFrame(pages, PAGE).write.parquet(f"{folder}/{table}.parquet")
     stored = [catalog_row(1, "stored one"), catalog_row(7, "stored seven")]
     spark.createDataFrame(stored, CATALOG).write.parquet(f"{folder}/catalog_current.parquet")
     spark.createDataFrame(stored, CATALOG).write.parquet(f"{folder}/catalog_history.parquet")
@@ -125,6 +126,14 @@ def test_catalog_history_and_upsert(spark, base):
     assert rows(metrics, "run_id", "input_rows", "distinct_items") == {("fail", 2, 1)}
 
 
+def test_import_metrics_keep_one_row_per_run(spark, base):
+    for _ in range(2):
+        found = etl_jobs.import_metrics(spark, base).collect()
+        assert len(found) == 3 and set(map(tuple, found)) == {
+            ("pass", 2, 2, True, 1, 1, 0, 3), ("warn", 2, 1, True, 0, 1, 0, 3), ("fail", 2, 1, False, 0, 0, 0, 3),
+        }
+
+
 def test_scans_archive_and_items(spark, base):
     first = rows(ingest_jobs.dedupe_first(spark, base))
     assert first == {("pass", 1, "top/anime", 1, 0, "One"), ("pass", 2, "top/anime", 1, 1, "Two"), ("pass", 4, "top/anime", 2, 0, "Far"),
