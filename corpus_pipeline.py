@@ -36,10 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumn("words_in_text", mixing.count_words(F.col("text")))
-    mixed = mixing.mix_sources(sized, size="words_in_text")
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix_sources(sized)
     copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.select(*(f"row.{name}" for name in docs.columns))
+    return copies.select("row.document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
