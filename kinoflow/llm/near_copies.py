@@ -212,5 +212,5 @@ def keep_one(documents: DataFrame, percent: int = 85) -> DataFrame:
     Texts are linked from ``percent`` similarity on, as in ``find_near_copies``.
     """
     first = find_near_copies(documents, percent).where("kept").select(F.col("doc_id").alias("id")).distinct()
-    rows = documents.join(first, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    rows = documents.join(first, documents["doc_id"].eqNullSafe(first["id"]), "left_semi")
     return rows.dropDuplicates(["doc_id", "text"])

@@ -164,5 +164,5 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``judge_quality`` keeps, unchanged."""
     good = judge_quality(documents).where("kept").select(F.col("doc_id").alias("id"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    same = documents["doc_id"].eqNullSafe(good["id"]) & (F.xxhash64(documents["text"]) == good["text_key"])
     return documents.join(good, same, "left_semi")

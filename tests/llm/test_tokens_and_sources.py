@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kinoflow.llm import alignment, divergence, languages
 from tests.compare import assert_same
 
@@ -151,3 +152,16 @@ def test_products_of_sparse_matrices():
     assert all((x == y).all() for x, y in zip(alignment.transposed(sparse(left))[:2], sparse(left.T)[:2], strict=True))
     found = alignment.align(np.array([2, 3, 6]), np.array([1, 3, 4, 6]))
     assert found.group_links().columns.tolist() == [0, 1, 0, 1, 2, 3]
+
+
+def test_corpus_stages_keep_columns_of_any_name(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("the of and to in a is that for it was on are with".split() + [f"word{i}" for i in range(40)], k=120)) for _ in range(12)]
+    rows = [(i, text, "en", f"s{i % 2}", -5, "kept", 7, 8, 9) for i, text in enumerate([*texts, texts[0]])]
+    names = "doc_id long, text string, lang string, source string, words_in_text int, text_key string, id int, size int, document int"
+    documents = spark.createDataFrame(rows, names)
+    stages = [corpus_pipeline.drop_poor, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources]
+    for stage in stages:
+        left = stage(spark, documents, "")
+        assert left.columns == documents.columns and set(map(tuple, left.collect())) <= set(rows)
+    assert corpus_pipeline.drop_near_copies(spark, documents, "").count() == 12
