@@ -1,4 +1,4 @@
-"""Document quality from counts and from distances to the language's usual text.
+"""Document quality from counts and from distances to ordinary prose of the language.
 
 All work is done by Spark's own functions. The text is read once; everything
 after that runs on one narrow row of counts per document.
@@ -6,24 +6,44 @@ after that runs on one narrow row of counts per document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoflow.llm.storage import stored
 
-#: The most frequent function words of the languages told apart.
+#: How often each language's commonest words come in 1,000 words of ordinary prose, rounded.
 COMMON_WORDS = {
-    "en": "the of and to in a is that for it was on are with as be this by at from or an not have",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an",
-    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más",
+    "en": {
+        "the": 60, "of": 31, "and": 28, "to": 25, "a": 22, "in": 20, "is": 11, "that": 10, "for": 9, "it": 9, "was": 8,
+        "on": 7, "with": 7, "as": 7, "be": 6, "by": 5, "are": 5, "this": 5, "at": 5, "not": 5, "from": 4, "or": 4, "have": 4,
+    },
+    "de": {
+        "der": 34, "die": 33, "und": 27, "in": 18, "den": 12, "zu": 11, "von": 10, "das": 10, "mit": 8, "ist": 8, "sich": 7,
+        "des": 7, "auf": 7, "im": 7, "dem": 7, "nicht": 7, "für": 6, "ein": 6, "eine": 6, "als": 5, "auch": 5, "es": 5, "an": 4,
+    },
+    "fr": {
+        "de": 52, "la": 31, "le": 25, "et": 23, "les": 20, "des": 16, "en": 13, "un": 12, "du": 12, "une": 10, "que": 10,
+        "est": 10, "pour": 8, "qui": 8, "dans": 8, "par": 6, "au": 6, "sur": 6, "pas": 6, "plus": 5, "ne": 5, "se": 5, "avec": 4,
+    },
+    "es": {
+        "de": 60, "la": 36, "que": 30, "el": 27, "en": 26, "y": 25, "a": 19, "los": 16, "se": 12, "del": 12, "las": 10,
+        "un": 10, "por": 9, "con": 9, "no": 9, "una": 8, "su": 7, "para": 7, "es": 7, "al": 6, "lo": 6, "como": 5, "más": 4,
+    },
 }
+#: Bins of the word histogram; one more holds all other words.
+VOCABULARY = sorted(set().union(*COMMON_WORDS.values()))
+#: Shares of small letters, capitals, digits, symbols and other marks in ordinary prose.
+CHARACTERS = (0.945, 0.03, 0.005, 0.001, 0.019)
+#: German writes its nouns with capitals.
+CHARACTERS_OF = {"de": (0.915, 0.06, 0.005, 0.001, 0.019)}
 #: Texts with fewer words are too short for their histograms to mean anything.
 LEAST_WORDS = 50
 #: Clean text stays below this sum of its two Jensen-Shannon distances (each 0 to 1).
-MOST_DISTANCE = 0.45
+MOST_DISTANCE = 0.425
+#: The same for the characters alone, in languages whose common words are not listed.
+MOST_CHARACTER_DISTANCE = 0.18
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -40,7 +60,8 @@ def text_counts(documents: DataFrame, keep: list[Column]) -> DataFrame:
     code points in them. n_symbols: characters of ``#*$%&|<>``. n_dup_lines:
     lines with a word that equal an earlier line. n_repeat_words: words that
     lie in a three-word window found at least twice. upper, digits, marks:
-    further character classes. common: function words of each language.
+    further character classes; n_odd is all but small letters and letters without
+    case. common: how often each word of ``VOCABULARY`` occurs.
     """
     names = documents.select(*keep).columns
     rows = documents.select(*keep, F.coalesce("text", F.lit("")).alias("body"))
@@ -48,7 +69,7 @@ def text_counts(documents: DataFrame, keep: list[Column]) -> DataFrame:
         *names,
         F.regexp_extract_all("body", F.lit(f"([^{_SPACE}]+)"), F.lit(1)).alias("words"),
         F.filter(F.split("body", "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
-        F.regexp_replace("body", rf"[\p{{Ll}}{_SPACE}]+", "").alias("odd"),
+        F.regexp_replace("body", rf"[\p{{Ll}}\p{{Lo}}\p{{M}}{_SPACE}]+", "").alias("odd"),
     )
     # Pairs of neighbours come from zip_with: looking up elements by number costs several times as much.
     rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
@@ -68,12 +89,15 @@ def text_counts(documents: DataFrame, keep: list[Column]) -> DataFrame:
     def count(pattern: str) -> Column:
         return (F.length("odd") - F.length(F.regexp_replace("odd", pattern, ""))).cast("bigint")
 
-    def among(known: str) -> Callable[[Column], Column]:
-        forms = [form for word in known.split() for form in (word, word.capitalize(), word.upper())]
-        return lambda word: word.isin(forms)
+    forms = [form for word in VOCABULARY for form in {word, word.capitalize(), word.upper()}]
+    common = F.concat_ws("  ", F.filter("words", lambda word: word.isin(forms)))
+    rows = rows.withColumn("common", F.concat(F.lit(" "), F.lower(common), F.lit(" ")))
+
+    def times(word: str) -> Column:
+        spaced = f" {word} "
+        left = F.length(F.replace("common", F.lit(spaced), F.lit("")))
+        return ((F.length("common") - left) / len(spaced)).cast("int")
 
-    common = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
-    rows = rows.withColumn("common", F.filter("words", among(" ".join(common))))
     return rows.select(
         *names,
         F.size("words").cast("bigint").alias("n_words"),
@@ -87,41 +111,34 @@ def text_counts(documents: DataFrame, keep: list[Column]) -> DataFrame:
         F.length("odd").cast("bigint").alias("n_odd"),
         count(r"\p{Lu}+").alias("n_upper"),
         count("[0-9]+").alias("n_digits"),
-        (F.size("words") - F.size("common")).alias("uncommon"),
-        *(F.size(F.filter("common", among(known))).alias(language) for language, known in COMMON_WORDS.items()),
+        F.array(*map(times, VOCABULARY)).alias("common"),
     )
 
 
-def _distance(p: Column, q: Column) -> Column:
-    """Jensen-Shannon distance of two histograms given as arrays of shares."""
+def _divergence(p: Column, q: Column) -> Column:
+    """Jensen-Shannon divergence, 0 to 1, of two histograms given as arrays of shares."""
 
     def part(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
     parts = F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x))
-    total = F.aggregate(parts, F.lit(0.0), lambda so_far, x: so_far + x)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
-
+    return F.aggregate(parts, F.lit(0.0), lambda so_far, x: so_far + x) / 2
 
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x)
-    return F.transform(counts, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
 
+def _distance(divergence: Column) -> Column:
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
-def share_counts(rows: DataFrame) -> DataFrame:
-    """(of, place, share, n): rows of (of, shares) counted by share, to four decimals.
 
-    However many rows there are, a place has at most 10,001 different shares.
-    """
-    shares = rows.select("of", F.posexplode("shares").alias("place", "share"))
-    return shares.groupBy("of", "place", F.round("share", 4).alias("share")).agg(F.count("*").alias("n"))
+def _by_language(language: Column, references: dict[str, list[float]], otherwise: Column) -> Column:
+    for name, shares in references.items():
+        otherwise = F.when(language == name, F.array(*map(F.lit, shares))).otherwise(otherwise)
+    return otherwise
 
 
-def usual_shares(rows: DataFrame) -> DataFrame:
-    """(of, usual): the median of each place in ``shares``, to four decimals."""
-    middle = share_counts(rows).groupBy("of", "place").agg(F.percentile("share", F.lit(0.5), F.col("n")).alias("share"))
-    places = F.sort_array(F.collect_list(F.struct("place", "share")))
-    return middle.groupBy("of").agg(places["share"].alias("usual"))
+def word_reference(language: str) -> list[float]:
+    """Shares of the words of ``VOCABULARY``, and of all others, in ordinary prose."""
+    shares = [COMMON_WORDS[language].get(word, 0) / 1000 for word in VOCABULARY]
+    return [*shares, 1 - sum(shares)]
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -129,30 +146,41 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     base_failed: fewer than 50 words, or over half of them in repeated
     three-word windows. Of the others, a document is rejected when its
-    histograms of character classes and of common words lie further from the
-    reference of its language than clean text does. The reference has the
-    median shares of all documents of that ``lang``; those without one share
-    one.
+    histograms of character classes and of common words lie too far from
+    those of ordinary prose in its ``lang``. The references are fixed, so a
+    document's verdict doesn't depend on the other documents. A language without
+    listed words, or a null one, has a null word_distance and is judged by its
+    characters alone.
+
+    A short sample of a language strays from it by chance. What that adds to
+    the words' divergence on average is taken off.
 
     Columns: doc_id, lang, the counts of ``text_counts``, char_distance,
     word_distance, base_failed, kept, text_key. Needs doc_id, text and lang; repeated
     rows get equal results.
     """
     columns = [F.col("doc_id"), F.col("lang"), F.xxhash64("text").alias("text_key")]
-    counts = stored(text_counts(documents, columns), "text-counts")
+    rows = stored(text_counts(documents, columns), "text-counts")
+    n_words, lang = F.col("n_words"), F.col("lang")
     marks = F.col("n_odd") - F.col("n_upper") - F.col("n_digits") - F.col("n_symbols")
     characters = F.array(F.col("word_chars") - F.col("n_odd"), "n_upper", "n_digits", "n_symbols", marks)
-    words = F.array("uncommon", *COMMON_WORDS)
-    rows = counts.withColumns({"characters": _shares(characters), "common_words": _shares(words)})
-    long = F.col("n_words") >= LEAST_WORDS
-    usual = usual_shares(rows.where(long).select(F.col("lang").alias("of"), F.concat("characters", "common_words").alias("shares")))
-    rows = rows.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left")
+    others = n_words - F.aggregate("common", F.lit(0).cast("bigint"), lambda so_far, x: so_far + x)
+    usual = _by_language(lang, CHARACTERS_OF, F.array(*map(F.lit, CHARACTERS)))
+    usual_words = _by_language(lang, {name: word_reference(name) for name in COMMON_WORDS}, F.lit(None))
+    long = n_words >= LEAST_WORDS
     rows = rows.withColumns({
-        "char_distance": F.when(long, _distance(F.col("characters"), F.slice("usual", 1, 5))),
-        "word_distance": F.when(long, _distance(F.col("common_words"), F.slice("usual", 6, 5))),
-        "base_failed": ~long | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+        "characters": F.when(long, F.transform(characters, lambda x: x / F.col("word_chars"))),
+        "common_words": F.when(long, F.transform(F.array_append("common", others), lambda x: x / n_words)),
     })
-    near = F.col("char_distance") + F.col("word_distance") <= MOST_DISTANCE
+    by_chance = len(COMMON_WORDS["en"]) / (8 * math.log(2) * n_words)
+    rows = rows.withColumns({
+        "char_distance": _distance(_divergence(F.col("characters"), usual)),
+        "word_distance": F.when(usual_words.isNotNull(), _distance(_divergence(F.col("common_words"), usual_words) - by_chance)),
+        "base_failed": ~long | (100 * F.col("n_repeat_words") > 50 * n_words),
+    })
+    near = F.coalesce(
+        F.col("char_distance") + F.col("word_distance") <= MOST_DISTANCE, F.col("char_distance") <= MOST_CHARACTER_DISTANCE
+    )
     return rows.select(
         *["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         *["char_distance", "word_distance", "base_failed"],

@@ -223,24 +223,52 @@ def test_quality_counts_match_brute_force(documents, texts):
         assert row.base_failed == (len(w) < 50 or 2 * len(inside) > len(w))
 
 
-def test_quality_rejects_text_unlike_its_language(spark):
+#: Ordinary sentences, written for these tests.
+PROSE = {
+    "en": "The river was high in the spring and the road to the village was closed for a week. It is said that the old "
+    "bridge, built by the people of the valley, was lost in a storm. They had to walk over the hill with the cattle, "
+    "and most of them were glad to be home at night. The new bridge is made of stone and is as wide as a street.",
+    "de": "Der Fluss war im Frühling hoch und die Straße in das Dorf blieb eine Woche lang gesperrt. Die alte Brücke, die "
+    "von den Leuten des Tals gebaut wurde, ist in einem Sturm verloren gegangen. Sie gingen mit dem Vieh über den Berg, "
+    "und die meisten waren froh, in der Nacht zu Hause zu sein. Die neue Brücke ist aus Stein und so breit wie eine Straße.",
+    "da": "Floden stod højt om foråret, og vejen til landsbyen var lukket i en uge. Man siger, at den gamle bro, som folk i "
+    "dalen havde bygget, gik tabt i en storm. De måtte gå over bakken med kvæget, og de fleste var glade for at være "
+    "hjemme om natten. Den nye bro er lavet af sten og er lige så bred som en gade i byen ved havet.",
+}
+
+
+def test_quality_keeps_prose_among_noise(spark):
+    # Made-up noise outnumbers the prose; it must not become the measure.
     draw = random.Random(2)
-    plain = [" ".join(draw.choices(["the", "of", "river", "stone", "a", "and", "green", "walks"], k=90)) for _ in range(30)]
-    noise = " ".join(f"{w}$$$" for w in draw.choices(["xq", "RT", "zz9", "KLM", "77", "q"], k=90))
-    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*plain, noise])], "doc_id long, text string, lang string")
-    kept = {r.doc_id for r in quality.judge_quality(rows).where("not base_failed and kept").collect()}
-    assert 30 not in kept and len(kept) > 0
-
-
-def test_usual_shares_come_from_a_bounded_number_of_counts(spark):
-    draw = random.Random(8)
-    rows = [("ab"[i % 2] if i % 5 else None, [draw.random() ** 2, draw.random() / 100]) for i in range(60_000)]
-    frame = spark.createDataFrame(rows, "of string, shares array<double>")
-    assert quality.share_counts(frame).count() <= 3 * (10_001 + 101)
-    usual = {r.of: r.usual for r in quality.usual_shares(frame).collect()}
-    assert set(usual) == {"a", "b", None}
-    for of, found in usual.items():
-        assert np.allclose(found, np.median([s for o, s in rows if o == of], axis=0), atol=1e-4)
+    rows = [(i, PROSE["en"], "en") for i in range(10)] + [(10, PROSE["de"], "de"), (11, PROSE["da"], "da"), (12, PROSE["da"], None)]
+    signs = ["xq$$$", "RT!!", "zz9###", "KLM|", "77", "q%%"]
+    rows += [(100 + i, " ".join(draw.choice(signs) + str(draw.random()) for _ in range(90)), ["en", "da", None][i % 3]) for i in range(60)]
+    rows += [(200 + i, " ".join("".join(draw.choices("bdfgklprst", k=6)) + " |" for _ in range(60)), "en") for i in range(9)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == set(range(13))
+
+
+def test_quality_distances_match_plain_python(spark):
+    def divergence(p, q):
+        return sum(x * math.log2(2 * x / (x + y)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b, strict=True) if x) / 2
+
+    rows = [(lang, text, lang) for lang, text in PROSE.items()]
+    for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect():
+        w = WORD.findall(PROSE[r.lang])
+        letters = "".join(w)
+        classes = [sum(map(str.islower, letters)), sum(map(str.isupper, letters)), 0, 0]
+        shares = [n / len(letters) for n in [*classes, len(letters) - sum(classes)]]
+        usual = quality.CHARACTERS_OF.get(r.lang, quality.CHARACTERS)
+        assert math.isclose(r.char_distance, math.sqrt(divergence(shares, usual)), rel_tol=1e-9)
+        if r.lang == "da":
+            assert r.word_distance is None
+            continue
+        found = collections.Counter(x.lower() for x in w if x.lower() in quality.VOCABULARY)
+        shares = [found[x] / len(w) for x in quality.VOCABULARY] + [1 - found.total() / len(w)]
+        chance = 23 / (8 * math.log(2) * len(w))
+        want = math.sqrt(max(0, divergence(shares, quality.word_reference(r.lang)) - chance))
+        assert math.isclose(r.word_distance, want, rel_tol=1e-9, abs_tol=1e-9)
 
 
 def test_disguised_words_are_restored(spark):
