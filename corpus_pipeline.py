@@ -35,11 +35,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
-    mixed = mixing.mix_sources(sized)
-    copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.select("row.document.*")
+    """Documents as often as the mix of sources takes them, in random but repeatable order.
+
+    The mix is worked out on keys and sizes alone and then joined to the
+    documents, so no task but a sort holds their texts. Repeated rows count as one document of
+    their joint size. The order spreads copies and sources over the sequences
+    that are packed from the result.
+    """
+    key = {"of_id": F.col("doc_id"), "of_source": F.col("source"), "of_text": F.xxhash64("text")}
+    rows = docs.select(F.struct(*docs.columns).alias("document"), *(column.alias(name) for name, column in key.items()))
+    sizes = rows.groupBy(*key).agg(F.sum(mixing.count_words(F.col("document.text"))).alias("size"))
+    mixed = mixing.mix_sources(stored(sizes, "mixed-sizes"), "of_source", key="of_text").where("copies > 0")
+    taken = mixed.select(*(F.col(f"row.{name}").alias(f"taken_{name}") for name in key), "copies")
+    same = [rows[name].eqNullSafe(taken[f"taken_{name}"]) for name in key]
+    copies = rows.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = copies.withColumn("place", F.xxhash64("of_id", "of_text", "copy"))
+    return copies.repartition("place").sortWithinPartitions("place").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
