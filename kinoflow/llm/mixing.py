@@ -84,6 +84,8 @@ def balance_sources(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-
         state = sums.select(*state.columns)
         if sums.where("open").isEmpty():
             break
+    else:
+        raise RuntimeError("the rates of some sources did not settle on their targets")
     return state.select("source", "source_size", "documents", "target", F.round("tilt", 7).alias("tilt"))
 
 

@@ -373,3 +373,19 @@ def test_empty_tables_give_empty_results(spark):
         vector_join.link_vectors(vectors), url_rules.mine_rules(known),
     ):
         assert result.count() == 0
+
+
+def test_mixing_stage_returns_documents_unchanged_and_spread(spark):
+    names = "doc_id long, source string, text string, id string, copies int, size long, text_key int, words_in_text int, document string"
+    rows = [(i, "ab"[i % 4 == 0], f"text {i} " + "word " * (5 + i % 40), "x", i, -i, 1, -5, "d") for i in range(400)]
+    rows += [rows[7], rows[8], (None, None, None, None, None, None, None, None, None), (7, "a", "", "y", 1, 1, 1, 1, "e")]
+    docs = spark.createDataFrame(rows, names)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    found = [tuple(r) for r in mixed.collect()]
+    assert set(found) <= set(rows) and (None,) * 9 in found
+    times = collections.Counter(found)
+    assert max(times.values()) > 1 and all(n <= 3 * rows.count(r) for r, n in times.items())
+    beside = sum(a == b for a, b in zip(found, found[1:], strict=False))
+    assert beside < len(found) / 50
+    assert found == [tuple(r) for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
