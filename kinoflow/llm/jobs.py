@@ -83,7 +83,7 @@ def judge_urls(spark: SparkSession, base: str) -> DataFrame:
     ``URL_RULES`` decide where one fits. For all other addresses association
     rules are mined from the pages whose document is labelled: the number after
     the first folder of the path is its doc_id. Toxic and poor ones are to be
-    blocked.
+    blocked. An address counts once, however many pages repeat it.
     """
     pages = read_table(spark, base, "pages").select("page_id", "url")
     host, path = url_rules.host_and_path(F.col("url"))
@@ -93,7 +93,8 @@ def judge_urls(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").where("quality in (0, 1) and toxic in (0, 1)")
     labels = labels.selectExpr("doc_id", "if(quality = 0 or toxic = 1, 'block', 'allow') verdict")
     doc_id = F.regexp_extract("path", "^/[^/]*/([0-9]+)", 1).try_cast("bigint")
-    known = stored(pages.select(items, doc_id.alias("doc_id")).join(labels, "doc_id").drop("doc_id"), "known-urls")
+    addresses = pages.select("url", items, doc_id.alias("doc_id")).dropDuplicates(["url"])
+    known = stored(addresses.join(labels, "doc_id").select("items", "verdict"), "known-urls")
     least_support = max(0.002, min(1.0, LEAST_EXAMPLES / max(known.count(), 1)))
     mined = stored(url_rules.mine_rules(known, least_support), "url-rules")
     open_urls = pages.where("fixed is null and url is not null").select("url", items).dropDuplicates(["url"])

@@ -10,6 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinoflow.llm.storage import stored
+
 VERDICTS = ("allow", "block")
 
 
@@ -44,20 +46,54 @@ def fixed_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ..
     return found
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.002, least_confidence: float = 0.6) -> DataFrame:
+def _frequent_groups(labelled: DataFrame, least_rows: float) -> DataFrame:
+    """(n, items): frequent parts, those that always occur together in one row.
+
+    Such parts occur in the same rows, so the sums of their rows' hashes are
+    equal. A group is never larger than an address.
+    """
+    places = labelled.select(F.explode("items").alias("item"), F.xxhash64("items").cast("decimal(20,0)").alias("mark"))
+    seen = places.groupBy("item").agg(F.count("*").alias("n"), F.sum("mark").alias("mark")).where(F.col("n") >= least_rows)
+    return seen.groupBy("n", "mark").agg(F.sort_array(F.collect_list("item")).alias("items")).drop("mark")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more reliable than each of themselves with one part less."""
+    shorter = rules.select("items", "verdict", "confidence", F.explode("items").alias("item"))
+    shorter = shorter.withColumn("fewer", F.array_remove("items", F.col("item")))
+    known = rules.select(F.col("items").alias("fewer"), "verdict", F.col("confidence").alias("reached"))
+    beaten = shorter.join(known, ["fewer", "verdict"]).where("reached >= confidence").select("items", "verdict")
+    return rules.join(beaten, ["items", "verdict"], "left_anti")
+
+
+def mine_rules(
+    labelled: DataFrame, least_support: float = 0.002, least_confidence: float = 0.6, most_parts: int = 12
+) -> DataFrame:
     """(items, verdict, confidence, support) from rows of (items, verdict).
 
     Kept are combinations of parts that occur with a verdict in at least
     ``least_support`` of the rows and have it in at least ``least_confidence``
-    of theirs. An item set of a URL of n parts counts 2**n times at most, so
-    the number of rules is bounded by 2**n / least_support, whatever the input.
+    of theirs, unless leaving out a part loses no confidence.
+
+    Parts that always occur together are mined as one. Of the frequent parts
+    that remain in an address, rules combine the ``most_parts`` most common; so
+    an address adds at most 2**most_parts combinations, however long it is.
     """
-    marked = labelled.select(F.array_append("items", F.concat(F.lit("="), "verdict")).alias("items"))
+    groups = stored(_frequent_groups(labelled, least_support * labelled.count()), "url-parts")
+    first = F.element_at("items", 1)
+    by_use = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), first.alias("item"))))
+    mined = F.slice(F.array_intersect(groups.agg(by_use["item"]).scalar(), F.col("items")), 1, most_parts)
+    marked = labelled.select(F.array_append(mined, F.concat(F.lit("="), "verdict")).alias("items"))
     rules = FPGrowth(minSupport=least_support, minConfidence=least_confidence).fit(marked).associationRules
     verdict = F.element_at("consequent", 1)
-    rules = rules.where(verdict.isin(*(f"={v}" for v in VERDICTS)))
-    return rules.select(
-        F.col("antecedent").alias("items"), F.substring(verdict, 2, 10).alias("verdict"), "confidence", "support"
+    rules = rules.where(verdict.isin(*(f"={v}" for v in VERDICTS))).select(
+        F.sort_array("antecedent").alias("items"), F.substring(verdict, 2, 10).alias("verdict"), "confidence", "support"
+    )
+    rules = _without_redundant(stored(rules, "all-url-rules"))
+    parts = rules.withColumn("item", F.explode("items")).join(groups.select(first.alias("item"), F.col("items").alias("together")), "item")
+    whole = F.sort_array(F.flatten(F.collect_list("together"))).alias("whole")
+    return parts.groupBy("items", "verdict", "confidence", "support").agg(whole).select(
+        F.col("whole").alias("items"), "verdict", "confidence", "support"
     )
 
 

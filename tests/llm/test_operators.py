@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against brute force or round trips."""
 
 import collections
+import itertools
 import math
 import os
 import random
@@ -324,6 +325,43 @@ def test_url_rules(spark):
     assert dict(url_rules.apply_rules(asked, mined).collect()) == {"u": "block", "v": "allow", "w": "allow"}
 
 
+def test_mined_rules_match_brute_force(spark):
+    draw = random.Random(9)
+    rows = []
+    for _ in range(300):
+        items = [x for x in "abcdef" if draw.random() < 0.4]
+        items += ["twin"] if "a" in items else []
+        rows.append((items, "block" if "b" in items and draw.random() < 0.9 or draw.random() < 0.2 else "allow"))
+    confidence = {}
+    for size in range(1, 7):
+        for some in itertools.combinations("abcdef", size):
+            verdicts = [v for items, v in rows if set(some) <= set(items)]
+            for v in ("allow", "block"):
+                n = verdicts.count(v)
+                if n >= 0.05 * len(rows) and n >= 0.6 * len(verdicts):
+                    confidence[some, v] = n / len(verdicts)
+    want = {
+        (tuple(sorted([*some, "twin"] if "a" in some else some)), v): c
+        for (some, v), c in confidence.items()
+        if all(confidence.get((tuple(x for x in some if x != left), v), 0) < c for left in some)
+    }
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "items array<string>, verdict string"), 0.05, 0.6).collect()
+    found = {(tuple(r["items"]), r.verdict): r.confidence for r in mined}
+    assert found.keys() == want.keys() and len(found) == len(mined) > 3
+    assert all(math.isclose(found[rule], want[rule]) for rule in want)
+
+
+def test_long_addresses_do_not_multiply_rules(spark):
+    # Made-up addresses of 30 parts: one repeated, and 30 that each lack another part.
+    parts = [f"part{i:02}" for i in range(30)]
+    same = [(parts, "block")] * 20 + [(["z"], "allow")] * 20
+    frame = spark.createDataFrame(same, "items array<string>, verdict string")
+    assert {(tuple(r["items"]), r.verdict) for r in url_rules.mine_rules(frame).collect()} == {(tuple(parts), "block"), (("z",), "allow")}
+    lacking = [([x for x in parts if x != left], "block") for left in parts]
+    frame = spark.createDataFrame(lacking, "items array<string>, verdict string")
+    assert {len(r["items"]) for r in url_rules.mine_rules(frame).collect()} == {1}
+
+
 def test_addresses_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
     # Made-up pages: those of one host are labelled toxic, all others are clean.
     hosts = ["good.example.org", "bad-farm.example.org", "news.example.com"]
