@@ -1,13 +1,15 @@
 """Find licence notices in documents by conditional compression.
 
-A block of text that a licence's notice explains compresses far better with
-the licence's notices as dictionary. The licences are ranked by this reduction,
-and each is confirmed by its name and by comparing the wording.
+A block of text that a licence explains compresses far better with the
+licence's passages as dictionary. Each block is compressed with every licence
+and all are ranked by this reduction. From the best on, each is then confirmed
+by comparing the wording with its passages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import cache, lru_cache
@@ -45,6 +47,8 @@ NAMES = {
     "MPL-2.0": _versions("Mozilla Public License|MPL", "2.0"),
     "EPL-2.0": _versions("Eclipse Public License|EPL", "2.0"),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "BSL-1.0": ("Boost Software License", *_versions("Boost Software License", "1.0")),
     "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
@@ -57,33 +61,61 @@ _GNU = (
     "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General "
     "Public License as published by the Free Software Foundation{} either version {} of the License"
 )
-#: Longer notices as (words that must stand there unchanged, notice).
-NOTICES = {
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_CLAUSES = (
+    f"{_BSD} Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_PUBLIC_DOMAIN = "This is free and unencumbered software released into the public domain."
+#: Passages of the licences and of their usual longer notices, longest first.
+PASSAGES = {
     "Apache-2.0": (
-        "you may not use this file except in compliance",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
     ),
     "MIT": (
-        "permission is hereby granted free of charge",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "GPL-3.0": ("the gnu general public license", _GNU.format(":", "", ",", "3")),
-    "GPL-2.0": ("the gnu general public license", _GNU.format(";", "", ";", "2")),
-    "LGPL-3.0": ("gnu lesser general public license", _GNU.format(":", "Lesser ", ",", "3")),
-    "LGPL-2.1": ("gnu lesser general public license", _GNU.format(";", "Lesser ", ";", "2.1")),
-    "AGPL-3.0": ("gnu affero general public license", _GNU.format(":", "Affero ", ",", "3")),
-    "BSD-3-Clause": (
-        "may be used to endorse or promote products",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
-    ),
+    "GPL-3.0": (_GNU.format(":", "", ",", "3"),),
+    "GPL-2.0": (_GNU.format(";", "", ";", "2"),),
+    "LGPL-3.0": (_GNU.format(":", "Lesser ", ",", "3"),),
+    "LGPL-2.1": (_GNU.format(";", "Lesser ", ";", "2.1"),),
+    "AGPL-3.0": (_GNU.format(":", "Affero ", ",", "3"),),
+    "BSD-3-Clause": (f"{_BSD_CLAUSES} {_BSD_NAMES}", _BSD_NAMES),
+    "BSD-2-Clause": (_BSD_CLAUSES, _BSD),
     "ISC": (
-        "permission to use copy modify and or distribute this software",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "Unlicense": (
+        f"{_PUBLIC_DOMAIN} Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        _PUBLIC_DOMAIN,
+    ),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, '
+        "execute, and transmit the Software",
+    ),
+}
+#: Words that tell licences of nearly equal wording apart; they must stand in the passage unchanged.
+DECIDING = {
+    **dict.fromkeys(("GPL-3.0", "GPL-2.0"), "the gnu general public license"),
+    **dict.fromkeys(("LGPL-3.0", "LGPL-2.1"), "gnu lesser general public license"),
+    "AGPL-3.0": "gnu affero general public license",
 }
 #: How a short notice leads up to the licence's name. ``_`` stands for a name found before.
 OPENING = (
@@ -92,9 +124,9 @@ OPENING = (
     r"(?: (?:the|a|an|either|both|of|terms|conditions|and|or|your|choice|_(?: or later)?(?: licen[sc]e)? (?:and|or)))*?"
 )
 #: A block holds lines with one of these words, and up to ``GAP`` lines between two such lines.
-MARKER = r"(?i)licen[sc]e|permission|redistribut|copyright"
+MARKER = r"(?i)licen[sc]e|permission|permitted|redistribut|copyright|software|public domain|provided that|conditions"
 GAP = 3
-#: Least share of its compressed size that a notice saves, and of its words that must be there.
+#: Least share of its compressed size that a licence saves, and of a passage's words that must be there.
 LEAST_REDUCTION, LEAST_WORDING = 0.3, 0.9
 
 FOUND = (
@@ -125,70 +157,104 @@ def _words(text: str) -> str:
     return f" {' '.join(_word.findall(_label.sub(' licensed under ', text.lower())))} "
 
 
+def template(license: str) -> bytes:
+    """All passages and short notices of a licence, the dictionary for its compression."""
+    short = (f"Licensed under the terms of the {name}." for name in NAMES[license])
+    return "\n".join([*PASSAGES.get(license, ()), f"SPDX-License-Identifier: {license}", *short]).encode()
+
+
+@cache
+def _compressors() -> dict[str | None, zstandard.ZstdCompressor]:
+    """A compressor for each licence, and under None one that knows no text."""
+    options = {"level": 9, "write_content_size": False}
+    found = {None: zstandard.ZstdCompressor(**options)}
+    for license in NAMES:
+        data = zstandard.ZstdCompressionDict(template(license), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        found[license] = zstandard.ZstdCompressor(dict_data=data, **options)
+    return found
+
+
+def rank_licenses(block: str) -> list[tuple[float, str]]:
+    """(reduction, licence) for every licence, best first.
+
+    The reduction is the share of the block's compressed size that the licence saves.
+    """
+    data = block.encode()
+    size = {license: len(compressor.compress(data)) for license, compressor in _compressors().items()}
+    alone = size.pop(None)
+    return sorted(((1 - n / alone, license) for license, n in size.items()), key=lambda found: (-found[0], found[1]))
+
+
 @cache
-def _licenses() -> list[tuple[str, re.Pattern[str], re.Pattern[str], zstandard.ZstdCompressor]]:
-    """For each licence patterns of its names and short notices, and a compressor that knows all its notices."""
+def _short_notice(license: str) -> re.Pattern[str]:
+    forms = "|".join(re.escape(_words(name).strip()) for name in sorted(NAMES[license], key=len, reverse=True))
+    return re.compile(rf"(?<= ){OPENING} (?P<name>{forms})(?= )")
+
+
+@cache
+def _passages(license: str) -> list[tuple[list[str], dict[tuple[str, ...], int]]]:
+    """Words of each passage and the places of its runs of three."""
     found = []
-    for license, names in NAMES.items():
-        forms = "|".join(re.escape(_words(name).strip()) for name in sorted(names, key=len, reverse=True))
-        known = "\n".join([*NOTICES.get(license, ()), f"SPDX-License-Identifier: {license}", *(f"Licensed under the terms of the {name}." for name in names)])
-        data = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=9, dict_data=data, write_content_size=False)
-        name = rf" (?P<name>{forms})(?= )"
-        found.append((license, re.compile(name), re.compile(rf"(?<= ){OPENING}{name}"), compressor))
+    for passage in PASSAGES.get(license, ()):
+        words = _words(passage).split()
+        found.append((words, {run: i for i, run in enumerate(zip(words, words[1:], words[2:], strict=False))}))
     return found
 
 
-def _long_notice(license: str, words: str) -> tuple[list[str], list[str], int, int] | None:
-    """(missing, added, start, end) where ``words`` hold the licence's longer notice.
+def _compare(license: str, there: list[str]) -> tuple[list[str], list[str], int, int] | None:
+    """(missing, added, start, end) where the words hold a passage of the licence.
 
     A missing number (a version) or more than a tenth of the words missing or
-    added rules it out.
+    added rules it out. The passage is looked for where most of its runs of three words
+    stand, so long blocks cost no more than one look at each word.
     """
-    key, notice = NOTICES.get(license, (None, ""))
-    if key is None or f" {key} " not in words:
-        return None
-    wanted, there = _words(notice).split(), words.split()
-    parts = SequenceMatcher(None, wanted, there, autojunk=False).get_opcodes()
-    missing = [word for kind, a, b, _, _ in parts if kind in ("delete", "replace") for word in wanted[a:b]]
-    added = [w for kind, a, _, c, d in parts if 0 < a < len(wanted) and kind in ("insert", "replace") for w in there[c:d]]
-    if max(len(missing), len(added)) > (1 - LEAST_WORDING) * len(wanted) or any(c.isdigit() for w in missing for c in w):
-        return None
-    same = [part for part in parts if part[0] == "equal"]
-    return missing, added, same[0][3], same[-1][4]
+    runs = list(zip(there, there[1:], there[2:], strict=False))
+    for wanted, places in _passages(license):
+        slack = len(wanted) // 8 + 2
+        starts = Counter((i - places[run]) // slack for i, run in enumerate(runs) if run in places)
+        if not starts:
+            continue
+        first = max(0, (starts.most_common(1)[0][0] - 1) * slack)
+        near = there[first : first + len(wanted) + 4 * slack]
+        parts = SequenceMatcher(None, wanted, near, autojunk=False).get_opcodes()
+        missing = [word for kind, a, b, _, _ in parts if kind in ("delete", "replace") for word in wanted[a:b]]
+        added = [w for kind, a, _, c, d in parts if 0 < a < len(wanted) and kind in ("insert", "replace") for w in near[c:d]]
+        if max(len(missing), len(added)) > (1 - LEAST_WORDING) * len(wanted) or any(c.isdigit() for w in missing for c in w):
+            continue
+        same = [part for part in parts if part[0] == "equal"]
+        start, end = same[0][3], same[-1][4]
+        if DECIDING.get(license, "") in " ".join(near[start:end]):
+            return missing, added, first + start, first + end
+    return None
 
 
 @lru_cache(10_000)
 def identify(block: str) -> tuple[tuple[str, float, tuple[str, ...], tuple[str, ...]], ...]:
     """(licence, reduction, missing words, added words) for each licence of a block.
 
-    Missing words are those of the notice that the block lacks; added ones
-    stand inside the notice's wording. The licence's name must be there word
-    for word. After each find the rest of the block is searched again.
+    The licences are tried in the order of ``rank_licenses``. One is confirmed
+    where a passage of it stands or a short notice names it word for word.
+    Missing words are those of the passage that the block lacks; added ones
+    stand inside its wording. After each find the rest of the block is
+    searched again.
     """
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(data))
     words, found = _words(block), {}
-    ranked = sorted(
-        (len(compressor.compress(data)), license, short)
-        for license, name, short, compressor in _licenses()
-        if name.search(words) or _long_notice(license, words)
-    )
+    ranked = [(saved, license) for saved, license in rank_licenses(block) if saved > 0]
     again = True
     while again:
         again = False
-        for size, license, short in ranked:
+        there = words.split()
+        for saved, license in ranked:
             missing, added = [], []
-            if hit := short.search(words):
-                start, end, n = *hit.span("name"), len(hit["name"].split())
-            elif hit := _long_notice(license, words):
+            if hit := _compare(license, there):
                 missing, added, first, last = hit
-                there = words.split()
                 start, end, n = len(" ".join(["", *there[:first]])) + 1, len(" ".join(["", *there[:last]])), last - first
+            elif hit := _short_notice(license).search(words):
+                start, end, n = *hit.span("name"), len(hit["name"].split())
             else:
                 continue
-            if alone - size >= LEAST_REDUCTION * alone * min(1, n / len(words.split())):
-                found.setdefault(license, (license, 1 - size / alone, tuple(missing), tuple(added)))
+            if saved >= LEAST_REDUCTION * min(1, n / len(there)):
+                found.setdefault(license, (license, saved, tuple(missing), tuple(added)))
             words, again = f"{words[:start]}_{words[end:]}", True
             break
     return tuple(found.values())
@@ -210,8 +276,8 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """One row per licence noticed in a block of lines: where it stands and how it differs.
 
     ``start`` and ``end`` count characters of the text; ``notice`` is the text
-    between them. Licences within a few lines of each other share a block. Texts that are null or hold no notice give no row; repeated
-    rows give repeated results. Columns beside doc_id and text are ignored.
+    between them. Licences within a few lines of each other share a block. Texts
+    that are null or hold no notice give no row; repeated rows give repeated results. Columns beside doc_id and text are ignored.
     """
     marked = documents.select("doc_id", "text").where(f"text rlike r'{MARKER}'")
     return marked.mapInArrow(_scan, FOUND)

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -399,6 +400,44 @@ def test_license_names_decide_and_neighbours_are_all_found():
     assert {text: sorted(found[0] for found in license_scan.identify(text)) for text in wanted} == wanted
 
 
+def test_license_texts_are_found_without_a_name():
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+        "following conditions\nare met:\n1. Redistributions of source code must retain the above copyright\nnotice, this list "
+        "of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright\n"
+        "notice, this list of conditions and the following disclaimer in the\ndocumentation and/or other materials provided "
+        "with the distribution.\n"
+    )
+    names = (
+        "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products "
+        "derived from\nthis software without specific prior written permission."
+    )
+    wanted = {
+        bsd: ["BSD-2-Clause"],
+        bsd + names: ["BSD-3-Clause"],
+        bsd[: bsd.index("1.")]: ["BSD-2-Clause"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the zlib License.": ["Zlib"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "The software is sold under conditions that are met with copyright law in mind.": [],
+    }
+    for text, licenses in wanted.items():
+        (start, end), *more = license_scan.blocks(text)
+        assert not more and [found[0] for found in license_scan.identify(text[start:end])] == licenses, text
+    ((_, _, missing, added),) = license_scan.identify(bsd.replace("must retain", "may drop"))
+    assert missing == ("must", "retain") and set(added) == {"may", "drop", "1", "2"}
+
+
+def test_licenses_are_ranked_by_what_their_texts_save():
+    block = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    sizes = {}
+    for license in license_scan.NAMES:
+        known = zstandard.ZstdCompressionDict(license_scan.template(license), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        sizes[license] = len(zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False).compress(block.encode()))
+    ranked = [license for _, license in license_scan.rank_licenses(block)]
+    assert ranked == sorted(sizes, key=lambda license: (sizes[license], license)) and ranked[0] == "MIT"
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
