@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from kinoflow.operators import catalog as cat
 from kinoflow.plans import ranking_jobs
 
 LOAD = "run_id string, item_id bigint, year bigint, season string, score double, members bigint, processed_at timestamp"
@@ -42,6 +43,29 @@ def test_moves_of_all_loads(spark, tmp_path):
         assert set(found) == want and len(found) == len(want)
 
 
+def test_many_loads_are_applied_in_one_pass(spark, tmp_path):
+    """The number of Spark jobs does not follow the number of loads, and spans of loads fit together."""
+    draw = random.Random(5)
+    loads = [{i: (2025, draw.choice(["fall", "winter"]), draw.choice([7.0, 8.0, None]), 1) for i in draw.sample(range(9), 4)} for _ in range(40)]
+    rows = [(f"r{n:02}", i, *row, dt.datetime(2026, 4, 1)) for n, load in enumerate(loads) for i, row in load.items()]
+    folder = str(tmp_path)
+    ranking_jobs.apply_loads(spark.createDataFrame(rows, LOAD), folder)
+    assert spark.read.parquet(f"{folder}/ranking").select("batch_id").distinct().count() == 1
+    want, catalog = set(), {}
+    for n, load in enumerate(loads):
+        before, gone = places(catalog), (None, None, None)
+        catalog |= load
+        after = places(catalog)
+        want |= {(n + 1, i, *before.get(i, gone), *after.get(i, gone)) for i in before.keys() | after.keys() if before.get(i) != after.get(i)}
+    numbered = spark.createDataFrame([(int(r[0][1:]) + 1, *r[1:6]) for r in rows], "load int, item_id bigint, year bigint, season string, score double, members bigint")
+    stays = cat.season_stays(numbered.where("false"), numbered)
+    for together in (1, 300, 10_000):
+        found = cat.whole_moves(cat.season_moves(stays, len(loads), together), "load").collect()
+        assert set(map(tuple, found)) == want and len(found) == len(want)
+    assert ranking_jobs.logged_moves(spark, folder).count() == len(want)
+    assert {r.item_id: (r.year, r.season, r.season_rank) for r in ranking_jobs.current_ranking(spark, folder).collect()} == places(catalog)
+
+
 def test_a_load_leaves_other_seasons_alone(spark, tmp_path):
     folder = str(tmp_path)
     first = [("a", 1, 2025, "fall", 8.0, 1, None), ("a", 2, 2025, "fall", 7.0, 1, None), ("a", 3, 2024, "winter", 5.0, 1, None)]
