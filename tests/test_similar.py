@@ -20,3 +20,11 @@ def test_long_lists_are_compared_in_blocks(spark):
         found = similar.shared_users(entries, block)
         assert {(r.a, r.b): r.shared for r in found.collect()} == want
         assert all((r.size_a, r.size_b) == (len(users[r.a]), len(users[r.b])) for r in found.collect())
+
+
+def test_pairs_are_counted_where_they_are_made(spark):
+    """Longer lists make more pairs, but no more rows to shuffle than entries."""
+    entries = spark.range(40).selectExpr("id % 2 as user_id", "id as item_id")
+    plan = similar.shared_users(entries)._jdf.queryExecution().executedPlan().toString()
+    before, _, after = plan.partition("collect_list")
+    assert "Exchange" not in before and "Exchange" in after
