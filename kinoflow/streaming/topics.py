@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinoflow.operators import live
 from kinoflow.session import prepare
 from kinoflow.streaming.common import write_batch
-from kinoflow.streaming.live import log_messages
+from kinoflow.streaming.live import log_messages, loggable
 
 
 def messages_of(records: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def ingest_records(records: DataFrame, folder: str) -> DataFrame:
     prepare(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = loggable(batch).persist()
         new = log_messages(batch, batch_id, f"{folder}/events", f"{folder}/rejects")
         write_batch(_account(batch, new), f"{folder}/account", batch_id)
         new.unpersist()
