@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kinoflow.operators import live
+from kinoflow.plans import sinks
 from kinoflow.streaming import live as streams
 from kinoflow.streaming import topics
 
@@ -150,3 +153,14 @@ def test_busy_items_are_routed_in_slices(spark):
     for together in (4, 10_000):
         found = live.route_events(events, intervals, F.lit(_at(6)), together).collect()
         assert {(r.msg_offset, r.subscriber) for r in found} == want and len(found) == len(want)
+
+
+def test_busy_items_are_stored_in_fewer_rows_than_they_are_routed_to(spark, tmp_path):
+    base = str(tmp_path)
+    _land(spark, base, "popularity_messages", [_message(n, n % 20, 5) for n in range(40)], MESSAGE)
+    subscribed = [(user, _at(0), user, "subscribe", 5) for user in range(30)]
+    _land(spark, base, "client_actions", subscribed, "action_id bigint, ts timestamp, user_id bigint, action string, item_id bigint")
+    found = streams.route_events(spark, base).collect()
+    assert len({(r.msg_offset, r.subscriber) for r in found}) == len(found) == 40 * 31
+    stored = sinks.output_dir(spark, base, "").removeprefix("file:")
+    assert sum(pq.read_metadata(f).num_rows for f in Path(stored).rglob("*.parquet")) < 100
